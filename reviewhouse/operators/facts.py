@@ -21,6 +21,7 @@ FACT_COLUMNS = ["file_path", "line_no", "item", "review_id", "product_id", "cate
                 "price_bucket_id", "asin", "helpful", "helpful_ratio", "reviewtext", "reviewtime",
                 "reviewerid", "reviewername", "summary", "rating", "created_date", "batch_id"]
 REJECT_COLUMNS = ["file_path", "line_no", "item", "feed", "load_date", "reason"]
+REJECT_TEXT_COLUMNS = REJECT_COLUMNS + ["raw_text"]
 
 
 def resolve_reviews(staged_reviews: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def resolve_reviews(staged_reviews: DataFrame, dim_product: DataFrame) -> DataFr
                          parsed_date.alias("review_day"), reason.alias("reason"))
 
 
-def fact_rows(resolved: DataFrame, dim_category: DataFrame, dim_band: DataFrame) -> DataFrame:
+def fact_rows(resolved: DataFrame, dim_category: DataFrame, dim_band: DataFrame,
+              keep: tuple | list = ()) -> DataFrame:
     """Fact rows of the resolved reviews that passed every test (review_id not yet set).
 
     The band dimension has at most twelve rows by construction and is
@@ -65,12 +67,17 @@ def fact_rows(resolved: DataFrame, dim_category: DataFrame, dim_band: DataFrame)
         helpful_ratio(F.col("helpful")).alias("helpful_ratio"),
         "reviewtext", F.col("review_day").alias("reviewtime"), "reviewerid", "reviewername",
         "summary", "rating", F.col("load_date").alias("created_date"),
-        batch_id_of(F.col("load_date")).alias("batch_id"))
+        batch_id_of(F.col("load_date")).alias("batch_id"), *keep)
+
+
+def _text(df: DataFrame, col: str):
+    return F.col(col) if col in df.columns else F.lit(None).cast("string")
 
 
 def review_rejects(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("reason").isNotNull()).select(
-        "file_path", "line_no", "item", F.lit("reviews").alias("feed"), "load_date", "reason")
+        "file_path", "line_no", "item", F.lit("reviews").alias("feed"), "load_date", "reason",
+        _text(resolved, "record").alias("raw_text"))
 
 
 def product_rejects(product_fields: DataFrame) -> DataFrame:
@@ -78,11 +85,12 @@ def product_rejects(product_fields: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("price_ok"), F.lit("bad_value"))
               .when(F.col("asin").isNull(), F.lit("no_asin")))
     return (product_fields.select("file_path", "line_no", "item", F.lit("products").alias("feed"),
-                                  "load_date", reason.alias("reason"))
+                                  "load_date", reason.alias("reason"),
+                                  _text(product_fields, "record").alias("raw_text"))
             .where(F.col("reason").isNotNull()))
 
 
 def invalid_line_rejects(records: DataFrame, feed: str) -> DataFrame:
     return records.where(F.col("status") == "invalid").select(
         "file_path", "line_no", F.lit(None).cast("int").alias("item"), F.lit(feed).alias("feed"),
-        "load_date", F.lit("invalid_json").alias("reason"))
+        "load_date", F.lit("invalid_json").alias("reason"), F.col("line").alias("raw_text"))

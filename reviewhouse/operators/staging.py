@@ -53,7 +53,8 @@ def product_fields(records: DataFrame) -> DataFrame:
         json_field(doc, "categories", "array<array<string>>").alias("categories"),
         _nested_text(doc, record, "related").alias("related"),
         _nested_text(doc, record, "salesRank").alias("salesrank"),
-        F.coalesce(price_ok, F.lit(False)).alias("price_ok"))
+        F.coalesce(price_ok, F.lit(False)).alias("price_ok"),
+        record)
 
 
 def stage_products(records: DataFrame) -> DataFrame:
@@ -61,9 +62,13 @@ def stage_products(records: DataFrame) -> DataFrame:
     return product_fields(records).where(F.col("price_ok")).select(*STAGE_PRODUCT_COLUMNS)
 
 
-def stage_reviews(records: DataFrame) -> DataFrame:
-    """Staged review rows: one per valid review record; nothing is deduplicated."""
+def stage_reviews(records: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Staged review rows: one per valid review record; nothing is deduplicated.
+
+    ``keep_record`` adds the record's JSON text as ``record``.
+    """
     doc = F.col("doc")
+    extra = [F.col("record")] if keep_record else []
     return records.where(F.col("status") == "valid").select(
         *LINEAGE,
         json_field(doc, "asin", "string").alias("asin"),
@@ -74,4 +79,5 @@ def stage_reviews(records: DataFrame) -> DataFrame:
         json_field(doc, "reviewText", "string").alias("reviewtext"),
         json_field(doc, "summary", "string").alias("summary"),
         json_field(doc, "reviewTime", "string").alias("reviewtime"),
-        json_field(doc, "unixReviewTime", "bigint").cast("string").alias("unixreviewtime"))
+        json_field(doc, "unixReviewTime", "bigint").cast("string").alias("unixreviewtime"),
+        *extra)

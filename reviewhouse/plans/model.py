@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators import dimensions, facts, ingest, scd2, staging
-from reviewhouse.operators.keys import sequential_ids
+from reviewhouse.operators.keys import assign_ids
 from reviewhouse.sources import feeds
 
 
@@ -69,6 +69,11 @@ class Warehouse:
     def stage_reviews(self) -> DataFrame:
         return staging.stage_reviews(self.review_records)
 
+    @cached_property
+    def stage_reviews_with_text(self) -> DataFrame:
+        """Staged reviews that also carry each record's JSON text (for rejects)."""
+        return staging.stage_reviews(self.review_records, keep_record=True)
+
     # Dimensions ------------------------------------------------------------
     @cached_property
     def winners(self) -> DataFrame:
@@ -93,7 +98,7 @@ class Warehouse:
     # Fact and rejects ------------------------------------------------------
     @cached_property
     def resolved_reviews(self) -> DataFrame:
-        return facts.resolve_reviews(self.stage_reviews, self.dim_product)
+        return facts.resolve_reviews(self.stage_reviews_with_text, self.dim_product)
 
     @cached_property
     def fact_rows(self) -> DataFrame:
@@ -103,10 +108,12 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         """The review fact with its surrogate review_id."""
-        return sequential_ids(self.fact_rows, "review_id").select(*facts.FACT_COLUMNS)
+        return assign_ids(self.fact_rows, "review_id", ["created_date"],
+                          ["file_path", "line_no", "item"]).select(*facts.FACT_COLUMNS)
 
     @cached_property
     def rejects(self) -> DataFrame:
+        """Rejected lines and records of both feeds, with their raw text."""
         return (facts.invalid_line_rejects(self.product_records, "products")
                 .unionByName(facts.invalid_line_rejects(self.review_records, "reviews"))
                 .unionByName(facts.product_rejects(self.product_fields))
