@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.functions import json_kind, load_date_of_path, strict_json_document
+from reviewhouse.functions import load_date_of_path, strict_json_document
 
 RECORD_COLUMNS = ["file_path", "line_no", "item", "load_date", "status", "doc", "record", "line"]
 
@@ -24,13 +24,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     doc = strict_json_document(F.col("line"))
     parsed = lines.select("file_path", "line_no", "line", doc.alias("_doc"))
-    kind = json_kind(F.col("_doc"))
+    # A valid line's first non-blank character tells an object from an array.
+    first = F.regexp_extract(F.col("line"), r"^[ \t\n\r]*(.)", 1)
     elements = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     all_objects = F.forall(elements, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
-    valid = F.coalesce((kind == "object") | ((kind == "array") & all_objects), F.lit(False))
+    is_object = F.col("_doc").isNotNull() & (first == "{")
+    is_array = F.col("_doc").isNotNull() & (first == "[")
+    valid = F.coalesce(is_object | (is_array & all_objects), F.lit(False))
     return parsed.select(
-        "*", valid.alias("_valid"), F.coalesce(kind == "array", F.lit(False)).alias("_is_array"),
-        F.when(valid, F.when(kind == "array", F.size(elements)).otherwise(F.lit(1))).alias("_elements"))
+        "*", valid.alias("_valid"), F.coalesce(is_array, F.lit(False)).alias("_is_array"),
+        F.when(valid, F.when(is_array, F.size(elements)).otherwise(F.lit(1))).alias("_elements"))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:

@@ -34,13 +34,13 @@ class Warehouse:
     def product_lines(self) -> DataFrame:
         if self._product_lines is not None:
             return self._product_lines
-        return feeds.read_feed(self.spark, self.tables_dir, "products")
+        return feeds.spread(feeds.read_feed(self.spark, self.tables_dir, "products"))
 
     @cached_property
     def review_lines(self) -> DataFrame:
         if self._review_lines is not None:
             return self._review_lines
-        return feeds.read_feed(self.spark, self.tables_dir, "reviews")
+        return feeds.spread(feeds.read_feed(self.spark, self.tables_dir, "reviews"))
 
     def lines(self, feed: str) -> DataFrame:
         return self.product_lines if feed == "products" else self.review_lines
