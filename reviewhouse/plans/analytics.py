@@ -16,7 +16,7 @@ def _with_category(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
 
 def category_review_trend_of(wh: Warehouse) -> DataFrame:
     return (_with_category(wh).groupBy("product_category", F.col("created_date").alias("load_date"))
-            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").cast("double").alias("avg_rating")))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.col("rating").cast("double")).alias("avg_rating")))
 
 
 def category_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def average_rating_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh.dim_product.select("product_id", "brand"), "product_id")
     return joined.groupBy("brand").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated_reviews"),
-        F.avg("rating").cast("double").alias("avg_rating"))
+        F.avg(F.col("rating").cast("double")).alias("avg_rating"))
 
 
 def review_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = Warehouse(spark, tables_dir).fact_rows.where(F.col("helpful_ratio").isNotNull())
     return facts.groupBy("rating").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("helpful_ratio").cast("double").alias("mean_helpful_ratio"),
+        F.avg(F.col("helpful_ratio").cast("double")).alias("mean_helpful_ratio"),
         (F.count_if(F.col("helpful") >= 1) / F.count(F.lit(1))).cast("double").alias("helpful_share"))
 
 
@@ -92,7 +92,7 @@ def product_review_counts(spark: SparkSession, tables_dir: str, k: int = 20) ->
     """The twenty most-reviewed products over all loads."""
     facts = Warehouse(spark, tables_dir).fact_rows
     counts = facts.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"),
-                                       F.avg("rating").cast("double").alias("avg_rating"))
+                                       F.avg(F.col("rating").cast("double")).alias("avg_rating"))
     return top_k(counts, [F.col("reviews").desc(), F.col("asin").asc()], k)
 
 

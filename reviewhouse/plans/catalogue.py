@@ -20,7 +20,8 @@ def price_history_of(wh: Warehouse) -> DataFrame:
         prev.alias("previous_price"))
     pct = F.when(F.col("price").isNotNull() & F.col("previous_price").isNotNull()
                  & (F.col("previous_price") != 0),
-                 ((F.col("price") - F.col("previous_price")) / F.col("previous_price") * 100).cast("double"))
+                 (F.col("price").cast("double") - F.col("previous_price").cast("double"))
+                 / F.col("previous_price").cast("double") * 100)
     return hist.withColumn("price_change_pct", pct)
 
 

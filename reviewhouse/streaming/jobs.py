@@ -119,7 +119,7 @@ def category_counts_job(spark: SparkSession, review_dir: str, dim_product: DataF
     fact = facts.fact_rows(resolved, dim_category, dim_band)
     counts = (fact.join(dim_category, "category_id")
               .groupBy(F.col("category").alias("product_category"), F.col("created_date").alias("load_date"))
-              .agg(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("rating_sum"),
+              .agg(F.count(F.lit(1)).alias("reviews"), F.sum(F.col("rating").cast("double")).alias("rating_sum"),
                    F.count("rating").alias("rated")))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
