@@ -179,3 +179,21 @@ def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect, landing tables registered as views under
+# their names) stating what late_files returns.
+LATE_FILES_SQL = r"""
+WITH files AS (
+  SELECT DISTINCT 'products' AS feed, file_path, file_mtime FROM product_feed
+  UNION
+  SELECT DISTINCT 'reviews' AS feed, file_path, file_mtime FROM review_feed),
+dated AS (
+  SELECT feed, file_path, file_mtime,
+         CAST(regexp_extract(file_path, 'load_date=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS load_date
+  FROM files)
+SELECT feed, file_path, load_date, file_mtime,
+       CAST(floor((epoch(file_mtime) - epoch(CAST(load_date AS TIMESTAMP))) / 3600) AS BIGINT) AS hours_late
+FROM dated
+WHERE epoch(file_mtime) - epoch(CAST(load_date AS TIMESTAMP)) > 86400
+"""

@@ -1,0 +1,42 @@
+"""Queries with reference SQL: Spark against DuckDB over the same landing tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from reviewhouse.plans import operations, quality
+
+CASES = [
+    (operations.incremental_file_ingest, operations.INCREMENTAL_FILES_SQL),
+    (operations.restart_plan, operations.RESTART_PLAN_SQL),
+    (quality.late_files, quality.LATE_FILES_SQL),
+]
+TABLES = ["product_feed", "review_feed", "file_ledger", "run_log"]
+
+
+def _norm(value):
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    return value
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query, sql", CASES)
+def test_query_matches_reference_sql(spark, data_root, folder_name, query, sql):
+    folder = f"{data_root}/{folder_name}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    result = con.execute(sql)
+    cols = [d[0] for d in result.description]
+    want = sorted((tuple(_norm(v) for v in row) for row in result.fetchall()), key=repr)
+    got_df = query(spark, folder)
+    assert got_df.columns == cols
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
+    assert got == want
