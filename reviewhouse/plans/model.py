@@ -14,7 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewhouse.functions import load_date_of_path
 from reviewhouse.operators import dimensions, facts, ingest, scd2, staging
+from reviewhouse.operators.iterative import cut_lineage
 from reviewhouse.operators.keys import assign_ids
 from reviewhouse.sources import feeds
 
@@ -63,7 +65,12 @@ class Warehouse:
 
     @cached_property
     def stage_products(self) -> DataFrame:
-        return staging.stage_products(self.product_records)
+        """Staged products, materialised once on the shared checkpoint folder.
+
+        Versions, both member dimensions and their id assignment all read
+        them; without this each of those would parse the product feed again.
+        """
+        return cut_lineage(staging.stage_products(self.product_records))
 
     @cached_property
     def stage_reviews(self) -> DataFrame:
@@ -123,9 +130,10 @@ class Warehouse:
     @cached_property
     def load_dates(self) -> DataFrame:
         """Distinct load dates of both feeds (one row per batch)."""
-        from reviewhouse.functions import load_date_of_path
-        paths = (self.product_lines.select("file_path")
-                 .unionByName(self.review_lines.select("file_path")).distinct())
+        raw = [self._product_lines, self._review_lines]
+        raw = [df if df is not None else feeds.read_feed(self.spark, self.tables_dir, feed)
+               for df, feed in zip(raw, ("products", "reviews"))]
+        paths = raw[0].select("file_path").unionByName(raw[1].select("file_path")).distinct()
         return paths.select(load_date_of_path(F.col("file_path")).alias("load_date")).distinct()
 
     @cached_property
@@ -140,4 +148,17 @@ class Warehouse:
 
     @cached_property
     def latest_facts(self) -> DataFrame:
-        return self.latest_slice(self.fact_rows)
+        """Fact rows of the latest load date.
+
+        Only that batch's review lines are parsed: the lines are semi-joined
+        to the latest date (taken from their path) before any JSON work, so a
+        report reads one batch of reviews however long the history is.
+        Products still come from every batch, since versions need the history.
+        """
+        lines = self.review_lines
+        latest = F.broadcast(self.latest_load_date)
+        batch = lines.join(latest, load_date_of_path(lines["file_path"]) == latest["latest_load_date"],
+                           "left_semi")
+        staged = staging.stage_reviews(ingest.ingest_lines(batch))
+        resolved = facts.resolve_reviews(staged, self.dim_product)
+        return facts.fact_rows(resolved, self.dim_category, self.dim_band)
