@@ -24,23 +24,39 @@ REJECT_COLUMNS = ["file_path", "line_no", "item", "feed", "load_date", "reason"]
 REJECT_TEXT_COLUMNS = REJECT_COLUMNS + ["raw_text"]
 
 
-def resolve_reviews(staged_reviews: DataFrame, dim_product: DataFrame) -> DataFrame:
+def resolve_reviews(staged_reviews: DataFrame, dim_product: DataFrame,
+                    hot_asins: DataFrame | None = None) -> DataFrame:
     """Staged reviews with their product version (if any) and a reject reason (if any).
 
     One left join on asin with the validity interval as a join condition:
     intervals of one asin never overlap, so each review matches at most one
     version.  The review side is the large, possibly skewed side (one product
-    may hold a large share of reviews); adaptive execution splits skewed
-    partitions of the left side of a left outer join.
+    may hold a large share of reviews).  Adaptive execution splits skewed
+    partitions of a shuffled join; when ``hot_asins`` (a bounded list of the
+    heaviest asins, see :mod:`reviewhouse.operators.sketches`) is given, their
+    reviews skip the shuffle entirely and join a broadcast of just their own
+    versions, while all other reviews take the shuffled join.
     """
     versions = dim_product.select(
         F.col("asin").alias("v_asin"), "product_id", F.col("category").alias("v_category"),
         F.col("price").alias("v_price"), "record_start_date", "record_end_date")
+
+    def join(reviews: DataFrame, candidates: DataFrame) -> DataFrame:
+        cond = ((reviews["asin"] == candidates["v_asin"])
+                & (candidates["record_start_date"] <= reviews["load_date"])
+                & (candidates["record_end_date"].isNull()
+                   | (candidates["record_end_date"] > reviews["load_date"])))
+        return reviews.join(candidates, cond, "left")
+
     r = staged_reviews
-    cond = ((r["asin"] == versions["v_asin"])
-            & (versions["record_start_date"] <= r["load_date"])
-            & (versions["record_end_date"].isNull() | (versions["record_end_date"] > r["load_date"])))
-    joined = r.join(versions, cond, "left")
+    if hot_asins is None:
+        joined = join(r, versions)
+    else:
+        hot = F.broadcast(hot_asins.select(F.col("asin").alias("_hot")).distinct())
+        hot_versions = versions.join(hot, versions["v_asin"] == hot["_hot"], "left_semi")
+        hot_rows = r.join(hot, r["asin"] == hot["_hot"], "left_semi")
+        cold_rows = r.join(hot, r["asin"] == hot["_hot"], "left_anti")
+        joined = join(hot_rows, F.broadcast(hot_versions)).unionByName(join(cold_rows, versions))
     parsed_date = review_date(F.col("reviewtime"))
     reason = (F.when(F.col("product_id").isNull(), F.lit("no_product"))
               .when(F.col("v_category").isNull(), F.lit("no_category"))

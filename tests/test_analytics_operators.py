@@ -122,3 +122,20 @@ def test_near_duplicates_against_all_pairs(spark):
     want = _brute_pairs([d for d in docs if d[1] is not None], 0.8)
     assert got == want
     assert got  # the made-up texts do contain near copies
+
+
+def test_hot_key_split_gives_the_same_resolution(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from reviewhouse.operators import facts
+    from reviewhouse.plans.model import Warehouse
+    wh = Warehouse(spark, small_dir)
+    staged = wh.stage_reviews
+    hot = sketches.hot_keys(staged.select("asin"), "asin", share=0.01, counters=200)
+    assert 0 < hot.count() <= 100 + 200
+    cols = ["file_path", "line_no", "item", "product_id", "reason"]
+    plain = sorted((tuple(r) for r in facts.resolve_reviews(staged, wh.dim_product).select(*cols).collect()), key=repr)
+    split = facts.resolve_reviews(staged, wh.dim_product, hot_asins=hot)
+    assert sorted((tuple(r) for r in split.select(*cols).collect()), key=repr) == plain
+    top = staged.groupBy("asin").count().orderBy(F.col("count").desc()).first().asin
+    assert top in {r.asin for r in hot.collect()}
