@@ -18,12 +18,11 @@ from reviewhouse.functions.domain import (
 from reviewhouse.functions.json import (
     json_field,
     json_field_text,
-    json_kind,
     strict_json_document,
 )
 
 __all__ = [
     "BAND_NAMES", "band_bounds", "batch_id_of", "differs", "helpful_ratio", "helpful_score",
     "load_date_of_path", "preference_ratio", "price_band", "primary_category", "review_date",
-    "title_or_default", "json_field", "json_field_text", "json_kind", "strict_json_document",
+    "title_or_default", "json_field", "json_field_text", "strict_json_document",
 ]

@@ -35,14 +35,6 @@ def strict_json_document(line: Column) -> Column:
                   F.variant_get(once, "$[0]", "variant"))
 
 
-def json_kind(doc: Column) -> Column:
-    """'object', 'array' or 'scalar' for a non-NULL variant; NULL for NULL."""
-    return (F.when(doc.isNull(), F.lit(None))
-            .when(F.try_variant_get(doc, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-            .when(F.try_variant_get(doc, "$", "array<variant>").isNotNull(), F.lit("array"))
-            .otherwise(F.lit("scalar")))
-
-
 def json_field(doc: Column, key: str, type_: str) -> Column:
     """Top-level field by exact, case-sensitive key, cast to ``type_``.
 
