@@ -23,6 +23,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     records a valid line contributes) to file_path, line_no and line.
     """
     doc = strict_json_document(F.col("line"))
+    if lines.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys", "false").lower() == "true":
+        raise ValueError("strict JSON validation needs spark.sql.variant.allowDuplicateKeys=false")
     parsed = lines.select("file_path", "line_no", "line", doc.alias("_doc"))
     # A valid line's first non-blank character tells an object from an array.
     first = F.regexp_extract(F.col("line"), r"^[ \t\n\r]*(.)", 1)
