@@ -118,3 +118,22 @@ def reviewer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (per_name.groupBy("reviewerid").agg(F.count(F.lit(1)).alias("names"),
                                                F.sum("n").cast("bigint").alias("reviews"))
             .where(F.col("names") >= 2))
+
+
+def reviewer_day_bursts(spark: SparkSession, tables_dir: str, min_reviews: int = 3) -> DataFrame:
+    """Reviewers who posted at least ``min_reviews`` loaded reviews on one review day.
+
+    Many reviews from one account on one day is a common sign of paid or
+    automated reviews.  One row per (reviewerid, review_day): reviews, distinct
+    products, and the mean rating of that day's reviews.  Rows are reduced to
+    (reviewer, day, product) counts map-side before the shuffle.
+    """
+    facts = Warehouse(spark, tables_dir).fact_rows.where(
+        F.col("reviewerid").isNotNull() & F.col("reviewtime").isNotNull())
+    per_product = facts.groupBy("reviewerid", F.col("reviewtime").alias("review_day"), "asin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("rating_sum"),
+        F.count("rating").alias("rated"))
+    per_day = per_product.groupBy("reviewerid", "review_day").agg(
+        F.sum("n").cast("bigint").alias("reviews"), F.count(F.lit(1)).alias("products"),
+        F.when(F.sum("rated") > 0, F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"))
+    return per_day.where(F.col("reviews") >= min_reviews)

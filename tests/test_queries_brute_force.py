@@ -276,3 +276,18 @@ def test_brand_preference_history(spark, case):
         rows.append((cat, brand, n, hi, lo, ratio))
     rows.sort(key=lambda r: (-r[2], r[5] is not None, r[5] or 0, r[0], r[1] is not None, r[1] or ""))
     assert [tuple(r) for r in reports.brand_preference_history(spark, folder).collect()] == rows[:10]
+
+
+def test_reviewer_day_bursts(spark, case):
+    folder, m = case
+    g = defaultdict(list)
+    for f in m["facts"]:
+        if f["reviewerid"] is not None and f["reviewtime"] is not None:
+            g[(f["reviewerid"], f["reviewtime"])].append(f)
+    want = []
+    for (rid, day), fs in g.items():
+        if len(fs) >= 3:
+            rated = [f["rating"] for f in fs if f["rating"] is not None]
+            want.append((rid, day, len(fs), len({f["asin"] for f in fs}),
+                         float(sum(rated) / len(rated)) if rated else None))
+    assert _approx(_rows(analytics.reviewer_day_bursts(spark, folder))) == _approx(want)
