@@ -181,7 +181,7 @@ def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect, landing tables registered as views under
+# Expected-result SQL (DuckDB dialect, landing tables registered as views under
 # their names) stating what late_files returns.
 LATE_FILES_SQL = r"""
 WITH files AS (

@@ -1,4 +1,4 @@
-"""Queries with reference SQL: Spark against DuckDB over the same landing tables."""
+"""Queries with expected-result SQL: Spark against DuckDB over the same landing tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def _norm(value):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query, sql", CASES)
-def test_query_matches_reference_sql(spark, data_root, folder_name, query, sql):
+def test_query_matches_expected_sql(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
