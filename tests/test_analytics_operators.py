@@ -131,8 +131,8 @@ def test_hot_key_split_gives_the_same_resolution(spark, small_dir):
     from reviewhouse.plans.model import Warehouse
     wh = Warehouse(spark, small_dir)
     staged = wh.stage_reviews
-    hot = sketches.hot_keys(staged.select("asin"), "asin", share=0.01, counters=200)
-    assert 0 < hot.count() <= 100 + 200
+    hot = sketches.frequent_keys(staged, "asin", share=0.01)
+    assert 0 < hot.count() <= 100
     cols = ["file_path", "line_no", "item", "product_id", "reason"]
     plain = sorted((tuple(r) for r in facts.resolve_reviews(staged, wh.dim_product).select(*cols).collect()), key=repr)
     split = facts.resolve_reviews(staged, wh.dim_product, hot_asins=hot)
