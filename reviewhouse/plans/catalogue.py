@@ -152,3 +152,19 @@ def brand_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared = (per_text.groupBy("normalized").agg(F.count(F.lit(1)).alias("_texts"))
               .where(F.col("_texts") >= 2).select("normalized"))
     return per_text.join(shared, "normalized").select("brand", "normalized", "records")
+
+
+def dimension_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load date, products whose brand or category text changed only in case or blanks.
+
+    Such a change makes a new product version and, for categories, a new category row,
+    though the catalogue did not really change; the rows name the field and both texts so
+    the feed owner can fix the spelling at the source.
+    """
+    h = _winner_history(Warehouse(spark, tables_dir)).where(F.col("prev_load_date").isNotNull())
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"prev_{c}").alias("previous_value"),
+                               F.col(c).alias("value")) for c in ("brand", "category")])
+    drift = h.select("load_date", "asin", F.explode(pairs).alias("p")).select("load_date", "asin", "p.*")
+    same_text = F.lower(F.trim(F.col("value"))) == F.lower(F.trim(F.col("previous_value")))
+    return drift.where(F.col("value").isNotNull() & F.col("previous_value").isNotNull()
+                       & (F.col("value") != F.col("previous_value")) & same_text)

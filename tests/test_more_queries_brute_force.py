@@ -189,3 +189,27 @@ def test_primary_key_audit(spark, case):
 
 def test_decimal_prices_round_trip():
     assert bf.typed_price({"price": Decimal("1.005")}) == (Decimal("1.01"), True)
+
+
+def _drift_rows(winner_batches):
+    """Plain-Python drift: winners per date in order, compared with the asin's previous winner."""
+    previous, want = {}, []
+    for d in sorted(winner_batches):
+        for asin, (brand, category) in winner_batches[d].items():
+            before = previous.get(asin)
+            if before is not None:
+                for field, old, new in (("brand", before[0], brand), ("category", before[1], category)):
+                    if (old is not None and new is not None and old != new
+                            and old.strip(" ").lower() == new.strip(" ").lower()):
+                        want.append((d, asin, field, old, new))
+            previous[asin] = (brand, category)
+    return sorted(want, key=repr)
+
+
+def test_dimension_drift(spark, case):
+    folder, m = case
+    winners = defaultdict(dict)
+    for row in sorted(m["stage_products"], key=lambda r: (r["file_path"], r["line_no"], r["item"])):
+        if row["asin"] is not None:
+            winners[row["load_date"]][row["asin"]] = (row["brand"], bf.primary(row["categories"]))
+    assert _rows(catalogue.dimension_drift(spark, folder)) == _drift_rows(winners)
