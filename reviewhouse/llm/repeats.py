@@ -4,7 +4,8 @@ Every 50-byte string contains an anchor: the 24-byte string in it with the
 smallest hash.  Equal strings have equal anchors, so only anchors found in more
 than one document matter, and all surroundings of one anchor go to the same
 shard.  A shard's suffix array with its common prefixes then shows which
-50-byte strings are equal, and in which document each comes first.
+50-byte strings are equal, and in which document each comes first.  Whole copies
+of an earlier document need no search: all their strings stand in that one.
 
 Texts are read in batches of rows, named by file and row number, so that what
 the shards find goes back to the batch it came from.
@@ -35,6 +36,17 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number whose multiples spread wel
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, GRAM.bit_length(), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, after their number."""
+    data = values.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b"", kind)
+
+
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` neighbours."""
     size, found = 1, values
@@ -67,13 +79,31 @@ def _bytes_of(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def _dealt(batch: str, values: dict[str, np.ndarray], shard: np.ndarray):
+def _dealt(batch: str, values: dict[str, np.ndarray], shard: np.ndarray, pack=_pack) -> pa.Table:
     """One row per shard with its share of the values, as bytes."""
     order = np.argsort(shard, kind="stable")
     shards, starts = np.unique(shard[order], return_index=True)
     columns = {name: np.split(v[order], starts[1:]) for name, v in values.items()}
     return pa.table({"shard": pa.array(shards, pa.int64()), "batch": pa.array([batch] * len(shards), pa.string()),
-                     **{name: pa.array([v.tobytes() for v in parts], pa.binary()) for name, parts in columns.items()}})
+                     **{name: pa.array([pack(v) for v in parts], pa.binary()) for name, parts in columns.items()}})
+
+
+def _short(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """What names a hash within its shard, six bytes each.  Rare mix-ups only cost a needless comparison."""
+    rest = hashes // np.uint64(shards)
+    return rest.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _whole(short: bytes) -> np.ndarray:
+    """The numbers that ``_short`` wrote."""
+    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel()
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """Per batch, the rows whose text is that of a document with a smaller doc_id."""
+    named = rows.where(F.octet_length("text") >= LENGTH).select("batch", "row", "doc", F.md5("text").alias("digest"))
+    first = named.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return (named.join(first, "digest").where("doc > first").groupBy("batch").agg(F.collect_list("row").alias("copies")))
 
 
 def _shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
@@ -90,15 +120,16 @@ def _shared_anchors(rows: DataFrame, shards: int) -> DataFrame:
                     # a hash that two rows of the batch share is listed twice, others once
                     hashes, counts = np.unique(found, return_counts=True)
                     hashes = np.repeat(hashes, np.minimum(counts, 2))
-                    yield from _dealt(names[start], {"hashes": hashes}, hashes % np.uint64(shards)).to_batches()
+                    yield from _dealt(names[start], {"hashes": _short(hashes, shards)}, hashes % np.uint64(shards),
+                                      np.ndarray.tobytes).to_batches()  # hashes don't get shorter
 
     def select(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(b, np.uint64) for b in table.column("hashes").to_pylist()]
+        own = [_whole(b) for b in table.column("hashes").to_pylist()]
         _, place, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         shared = np.split(counts[place] > 1, np.cumsum([len(h) for h in own])[:-1])
         found = [np.unique(h[s]) for h, s in zip(own, shared)]
         return pa.table({"batch": table.column("batch"),
-                         "shared": pa.array([h.tobytes() for h in found], pa.binary())}).filter(
+                         "shared": pa.array([_short(h, 1).tobytes() for h in found], pa.binary())}).filter(
             pa.array([len(h) > 0 for h in found]))
 
     return (rows.select("batch", "text").mapInArrow(collect, "shard long, batch string, hashes binary")
@@ -115,13 +146,16 @@ def _surroundings(rows: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
 
     def cut(texts: pa.Table, hashes: pa.Table) -> pa.Table:
         wanted = np.unique(np.concatenate([np.zeros(0, np.uint64),
-                                           *(np.frombuffer(b, np.uint64) for b in hashes.column("shared").to_pylist())]))
+                                           *(_whole(b) for b in hashes.column("shared").to_pylist() if b)]))
+        copies = {row for rows in hashes.column("copies").to_pylist() for row in rows or ()}
         found = []
         for doc, row, text in zip(*(texts.column(c).to_pylist() for c in ("doc", "row", "text"))) if len(wanted) else ():
+            if row in copies:
+                continue
             data = _bytes_of(text)
             at, own = anchors(data)
-            place = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
-            kept = wanted[place] == own
+            short = _whole(_short(own, shards).tobytes())
+            kept = wanted[np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)] == short
             if kept.any():
                 at, own = at[kept], own[kept]
                 padded = np.full(len(data) + 2 * STARTS, BORDER, np.uint8)
@@ -139,11 +173,9 @@ def _surroundings(rows: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
         shard, batch = own % np.uint64(shards), texts.column("batch")[0].as_py()
         values = {"around": around, "doc": doc, "row": row, "at": at}
         sent = _dealt(batch, {k: v[~sure] for k, v in values.items()}, shard[~sure])
-        nothing = pa.array([b""] * len(sent), pa.binary())
         # what is certain already travels with the first of the batch's rows
-        sure_of = lambda v: pa.array([v[sure].astype(np.int64).tobytes(), *[b""] * (len(sent) - 1)], pa.binary())
-        return sent.append_column("sure_row", sure_of(row) if sure.any() else nothing).append_column(
-            "sure_at", sure_of(at) if sure.any() else nothing)
+        sure_of = lambda v: pa.array([_pack(v[sure]), *[_pack(v[:0])] * (len(sent) - 1)], pa.binary())
+        return sent.append_column("sure_row", sure_of(row)).append_column("sure_at", sure_of(at))
 
     return rows.select("batch", "doc", "row", "text").groupBy("batch").cogroup(shared.groupBy("batch")).applyInArrow(cut, kinds)
 
@@ -175,7 +207,7 @@ def _repeated_starts(surroundings: DataFrame) -> DataFrame:
     """Per batch: row, position of an anchor, and which of the strings around it an earlier document has."""
 
     def compare(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: [np.frombuffer(b, kind) for b in table.column(name).to_pylist()]
+        column = lambda name, kind: [_unpack(b, kind) for b in table.column(name).to_pylist()]
         around, doc = np.concatenate(column("around", np.uint8)).reshape(-1, AROUND), column("doc", np.int64)
         lengths = np.cumsum([len(d) for d in doc])[:-1]
         doc = np.concatenate(doc)
@@ -184,11 +216,11 @@ def _repeated_starts(surroundings: DataFrame) -> DataFrame:
         rows, ats, bits = [], [], []
         for found, row, at, sure_row, sure_at in zip(repeated, *(column(c, np.int64) for c in ("row", "at", "sure_row", "sure_at"))):
             kept = found.any(1)
-            rows.append(np.concatenate([row[kept], sure_row]).tobytes())
-            ats.append(np.concatenate([at[kept], sure_at]).tobytes())
-            bits.append(np.concatenate([found[kept], np.ones((len(sure_row), STARTS), bool)]).tobytes())
+            rows.append(_pack(np.concatenate([row[kept], sure_row])))
+            ats.append(_pack(np.concatenate([at[kept], sure_at])))
+            bits.append(_pack(np.packbits(np.concatenate([found[kept], np.ones((len(sure_row), STARTS), bool)]))))
         return pa.table({"batch": table.column("batch"), "rows": pa.array(rows, pa.binary()), "ats": pa.array(ats, pa.binary()),
-                         "starts": pa.array([np.packbits(np.frombuffer(b, bool)).tobytes() for b in bits], pa.binary())})
+                         "starts": pa.array(bits, pa.binary())})
 
     return surroundings.groupBy("shard").applyInArrow(compare, "batch string, rows binary, ats binary, starts binary")
 
@@ -209,13 +241,19 @@ def mark_repeats(docs: DataFrame, finish, columns: str) -> DataFrame:
     slim = rows.select(F.col("_batch").alias("batch"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
                        F.col("_row").alias("row"), F.col("text").cast("string"))
     shards = (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // SHARD_BYTES + 1
-    found = _repeated_starts(_surroundings(slim, _shared_anchors(slim, shards), shards))
+    copies = write_and_reread(_copies(slim), "copies")
+    shared = _shared_anchors(slim, shards).unionByName(copies, allowMissingColumns=True)
+    found = _repeated_starts(_surroundings(slim, shared, shards)).unionByName(copies, allowMissingColumns=True)
 
     def apply(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         starts: dict[int, list] = {}
-        for rows, ats, bits in zip(*(repeats.column(c).to_pylist() for c in ("rows", "ats", "starts"))):
-            rows, ats = np.frombuffer(rows, np.int64), np.frombuffer(ats, np.int64)
-            bits = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(rows) * STARTS).reshape(-1, STARTS)
+        copies: set[int] = set()
+        for rows, ats, bits, whole in zip(*(repeats.column(c).to_pylist() for c in ("rows", "ats", "starts", "copies"))):
+            if rows is None:
+                copies.update(whole)
+                continue
+            rows, ats = _unpack(rows, np.int64), _unpack(ats, np.int64)
+            bits = np.unpackbits(_unpack(bits, np.uint8), count=len(rows) * STARTS).reshape(-1, STARTS)
             which, offset = np.nonzero(bits)
             where = ats[which] + offset - (STARTS - 1)
             order = np.argsort(rows[which], kind="stable")
@@ -225,6 +263,9 @@ def mark_repeats(docs: DataFrame, finish, columns: str) -> DataFrame:
         removed = []
         for row, text in zip(texts.column("_row").to_pylist(), texts.column("text").to_pylist()):
             size = len(_bytes_of(text))
+            if row in copies:
+                removed.append(np.ones(size, bool))
+                continue
             change = np.zeros(size + 1, np.int64)
             if row in starts:
                 at = np.concatenate(starts[row])
