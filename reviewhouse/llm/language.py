@@ -183,6 +183,8 @@ class _Labeller:
         return (np.concatenate(scores), np.concatenate(letters)) if scores else (self.rows[:0], self.letters[:0])
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list]]:
+        if not self.model.languages:
+            return [(UNDETERMINED, 0.0, [])] * len(texts)
         found = [self.words(text) for text in texts]
         lengths = np.array([len(letters) for _, letters in found])
         labels = viterbi(np.concatenate([s for s, _ in found]), lengths)
@@ -217,9 +219,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             results, waiting, size = [], [], 0
             for text in texts:
-                text = text if text and labeller.model.languages else ""
-                waiting.append(text)
-                size += len(text)
+                waiting.append(text or "")
+                size += len(text or "")
                 if size > 6 * WORDS_AT_ONCE:
                     results += labeller.label(waiting)
                     waiting, size = [], 0
