@@ -50,6 +50,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped.drop("old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
@@ -94,4 +96,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         ranks = new.drop("old")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds")
     return ranks.select("node", "rank")

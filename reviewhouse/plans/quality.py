@@ -126,7 +126,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose modification time is more than a day after their load date."""
     files = (landing_files(spark, tables_dir).select("feed", "file_path", "load_date", "file_mtime")
              .distinct())
-    seconds = F.unix_seconds("file_mtime") - F.unix_date("load_date").cast("bigint") * 86400
+    seconds = F.unix_micros("file_mtime") / 1_000_000 - F.unix_date("load_date").cast("bigint") * 86400
     return (files.where(seconds > 86400)
             .select("feed", "file_path", "load_date", "file_mtime",
                     F.floor(seconds / 3600).cast("bigint").alias("hours_late")))

@@ -29,20 +29,6 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return read_table(spark, tables_dir, FEEDS[feed]).select(*LINE_COLUMNS)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan over every core before per-line parsing, when it has fewer
-    partitions than the cluster runs at once (a few large unsplittable files).
-
-    A large landing already arrives in many partitions and passes through
-    untouched, so the full text is shuffled only when parsing would otherwise
-    run on a few cores.
-    """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= parallelism:
-        return lines
-    return lines.repartition(parallelism)
-
-
 def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "file_ledger")
 

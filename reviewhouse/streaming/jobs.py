@@ -208,21 +208,34 @@ class ProductUpsert:
         """Apply every closed, unapplied load date in order (all of them when ``final``)."""
         if not self.store.exists("load_audit"):
             self.store.create_tables()
-        try:
-            pending = self._pending()
-            dates = sorted(r.load_date for r in pending.select("load_date").distinct().collect())
-        except Exception:  # nothing has been staged yet
-            return
-        applied = set(self._applied())
-        todo = [d for d in dates if d not in applied and (final or d < dates[-1])]
-        for d in todo:
-            self._apply(pending, d)
+        if not self.store.folder_exists(f"{self.state}/pending"):
+            return  # nothing has been staged yet
+        pending = self._pending()
+        staged = {r.load_date: r.n for r in pending.groupBy("load_date").agg(
+            F.countDistinct("file_path", "line_no", "item").alias("n")).collect()}
+        applied = {r.load_date: r.product_records for r in
+                   self.store.published("load_audit").select("load_date", "product_records").collect()}
+        # A file may arrive after its date was applied.  Later dates build on that one, so all are applied again;
+        # their markers are voided first, so that a restart goes on with them.
+        late = [d for d, n in staged.items() if applied.get(d, 0) != n]
+        again = sorted(d for d in applied if late and d >= min(late))
+        for d in reversed(again):
+            self._mark(d, -1)
+        for d in sorted(staged):
+            if d in again or d not in applied and (final or d < max(staged)):
+                self._apply(pending, d, staged[d])
 
     def close(self) -> None:
         self.apply_closed(final=True)
 
-    def _apply(self, pending: DataFrame, d) -> None:
+    def _mark(self, d, records: int) -> None:
+        """Note how many staged records the snapshot of a load date holds."""
         from reviewhouse import schemas
+        b = int(d.strftime("%Y%m%d"))
+        row = (b, d, None, None, None, records, None, None, None, None, None, "success")
+        self.store.write_batch("load_audit", self.spark.createDataFrame([row], schemas.TABLES["load_audit"]), b)
+
+    def _apply(self, pending: DataFrame, d, records: int) -> None:
         store = self.store
         b = int(d.strftime("%Y%m%d"))
         previous = [x for x in self._applied() if x < d]
@@ -239,9 +252,7 @@ class ProductUpsert:
         band_prev = store.snapshot("dim_price_bucket", prev_b)
         store.write_batch("dim_price_bucket", add_price_buckets(
             band_prev, batch, d, band_prev.agg(F.max("price_bucket_id")).first()[0] or 0), b)
-        marker = self.spark.createDataFrame(
-            [(b, d, None, None, None, None, None, None, None, None, None, "success")], schemas.TABLES["load_audit"])
-        store.write_batch("load_audit", marker, b)
+        self._mark(d, records)
 
     def dimensions(self) -> tuple:
         """(dim_product, dim_category, dim_band) as of the last applied load date."""

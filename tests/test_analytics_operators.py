@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reviewhouse.operators import models
 from reviewhouse.operators import graph, sketches, similarity
 
 
@@ -139,3 +140,19 @@ def test_hot_key_split_gives_the_same_resolution(spark, small_dir):
     assert sorted((tuple(r) for r in split.select(*cols).collect()), key=repr) == plain
     top = staged.groupBy("asin").count().orderBy(F.col("count").desc()).first().asin
     assert top in {r.asin for r in hot.collect()}
+
+
+def test_unfinished_graph_runs_raise(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(edges, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        graph.pagerank(edges, max_rounds=2)
+
+
+def test_heavy_raters_get_as_many_new_items_as_others(spark):
+    ratings = [("heavy", f"i{i:02d}", 5.0) for i in range(24)] + [("light", "i03", 4.0)]
+    ratings += [(f"u{i}", f"i{j:02d}", float(1 + (i + j) % 5)) for i in range(6) for j in range(i, 30, 3)]
+    found = models.recommend(spark.createDataFrame(ratings, "user string, item string, stars double"),
+                             "user", "item", "stars", k=5).groupBy("user").count().collect()
+    assert {r["user"]: r["count"] for r in found} == {"heavy": 5, "light": 5, **{f"u{i}": 5 for i in range(6)}}

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewhouse.plans import reports
-from reviewhouse.plans.load import LoadFailed, load_warehouse
+from reviewhouse.plans.load import LoadFailed, load_warehouse, WarehouseLoad
 from reviewhouse.plans.model import Warehouse
 from reviewhouse.sources.tables import WarehouseStore
 
@@ -175,3 +175,22 @@ def test_failed_stage_publishes_nothing_and_retry_completes(spark, tmp_path, fir
     load_warehouse(spark, store, products, reviews)
     assert store.published("fact_product_reviews").count() == first_batch.fact.count()
     assert store.read("fact_product_reviews").count() == first_batch.fact.count()  # retry replaced its output
+
+
+def test_corrected_retry_leaves_no_trace_of_the_first_attempt(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "corrected"))
+    reviews = _lines(spark, "reviews", [(D1, BATCH1_REVIEWS)])
+    with pytest.raises(LoadFailed):
+        load_warehouse(spark, store, _lines(spark, "products", [(D1, [*BATCH1_PRODUCTS, "{broken"])]), reviews,
+                       quarantine=True, fail_at="publish")
+    assert store.read("quarantine").count() == 1
+    load_warehouse(spark, store, _lines(spark, "products", [(D1, BATCH1_PRODUCTS)]), reviews)
+    assert store.read("quarantine").count() == 0
+    assert store.published("rejects").where(F.col("reason") == "invalid_json").count() == 0
+
+
+def test_a_batch_reads_only_its_own_paths(spark, tmp_path):
+    _lines(spark, "products", [(D1, BATCH1_PRODUCTS)]).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    plan = WarehouseLoad(spark, WarehouseStore(spark, str(tmp_path / "w")), feed, feed)._batch_lines("products", D1)
+    assert "GreaterThanOrEqual(file_path" in plan._jdf.queryExecution().executedPlan().toString()
