@@ -120,6 +120,14 @@ def reviewer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
+def review_fact_by_reviewer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded reviews and distinct products per reviewer and review day."""
+    facts = Warehouse(spark, tables_dir).fact_rows.where(
+        F.col("reviewerid").isNotNull() & F.col("reviewtime").isNotNull())
+    return facts.groupBy("reviewerid", F.col("reviewtime").alias("review_day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.countDistinct("asin").alias("products"))
+
+
 def reviewer_day_bursts(spark: SparkSession, tables_dir: str, min_reviews: int = 3) -> DataFrame:
     """Reviewers who posted at least ``min_reviews`` loaded reviews on one review day.
 

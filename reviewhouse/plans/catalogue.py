@@ -157,9 +157,9 @@ def brand_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load date, products whose brand or category text changed only in case or blanks.
 
-    Such a change makes a new product version and, for categories, a new category row,
-    though the catalogue did not really change; the rows name the field and both texts so
-    the feed owner can fix the spelling at the source.
+    Brand and category are overwritten in place, so such a change makes no product version, but
+    it splits what reports group by them and can add a category row.  The rows name the field and
+    both texts so the feed owner can fix the spelling at the source.
     """
     h = _winner_history(Warehouse(spark, tables_dir)).where(F.col("prev_load_date").isNotNull())
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"prev_{c}").alias("previous_value"),

@@ -7,11 +7,12 @@ import datetime as dt
 import duckdb
 import pytest
 
-from reviewhouse.plans import operations, quality
+from reviewhouse.plans import advanced, analytics, operations, quality, tables
 
 CASES = [
     (operations.incremental_file_ingest, operations.INCREMENTAL_FILES_SQL),
     (operations.restart_plan, operations.RESTART_PLAN_SQL),
+    (operations.ledger_reconciliation, operations.LEDGER_RECONCILIATION_SQL),
     (quality.late_files, quality.LATE_FILES_SQL),
 ]
 TABLES = ["product_feed", "review_feed", "file_ledger", "run_log"]
@@ -40,3 +41,18 @@ def test_query_matches_expected_sql(spark, data_root, folder_name, query, sql):
     assert got_df.columns == cols
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
     assert got == want
+
+
+def test_helpfulness_is_learnt_from_votes(spark, small_dir):
+    found = advanced.helpfulness_model(spark, small_dir)
+    judged = found.where("was_helpful is not null and file_path like '%voted_reviews%'").toPandas()
+    common = judged["was_helpful"].value_counts(normalize=True).max()
+    right = (judged["was_helpful"] == judged["predicted_helpful"]).mean()
+    assert right >= 0.75 and right >= common + 0.15
+
+
+def test_reviews_per_reviewer_and_day(spark, small_dir):
+    days = analytics.review_fact_by_reviewer_day(spark, small_dir).toPandas()
+    assert not days.duplicated(["reviewerid", "review_day"]).any() and (days["products"] <= days["reviews"]).all()
+    facts = tables.review_fact(spark, small_dir).where("reviewerid is not null and reviewtime is not null")
+    assert days["reviews"].sum() == facts.count()
