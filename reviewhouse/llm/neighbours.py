@@ -25,7 +25,7 @@ PART_ROWS = 2048        # a longer list is split into parts of about this many r
 REPLICAS = 4            # lists that a vector near borders may stand in
 BORDER = 1.15           # such a list's centroid is at most this much farther than the nearest
 PROBE = 1.5             # a query reads lists whose centroid is at most this much farther than the nearest
-LEAST_READ = 4000       # and at least as many lists as hold this many rows
+LEAST_READ = 8000       # and at least as many lists as hold this many rows
 DEGREE, BEAM = 24, 64   # neighbours of a centroid in the graph, and candidates kept while searching it
 
 
@@ -130,7 +130,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "score": [], "ids": []})
+            return pd.DataFrame({"query_id": [], "score": [], "ids": []}, dtype=object)  # lists aren't floats
         matrix, found = np.stack(rows["v"]), []
         for query_id, v in zip(queries["vec_id"], queries["v"]):
             far = np.sqrt(((matrix - v) ** 2).sum(1))
