@@ -6,9 +6,10 @@ text, so that texts agree only if they share passages in the same order, which f
 their edit similarity.  Documents that agree in a band of such sketches are candidates, and
 a banded alignment of their words decides.
 
-A band that many documents share is never expanded into pairs.  Its members
-are compared with the band's first and last text only, in an order that is the same
-everywhere, and groups form by following links.
+A band that many documents share is not expanded into all pairs.  Its members
+are first compared with the band's first and last text, in an order that is the
+same everywhere, and groups form by following links.  What a band then still holds
+in different groups is compared across those groups, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, SKETCHES_PER_BAND = 12, 2
 CACHED_WORDS = 400_000
+COUNTERS = 256  # classes of words that are counted to tell texts apart cheaply
+BLOCK = 2048    # texts of one band compared together
 
 _RANDOM = np.random.default_rng(7)
 _SEEDS, _FACTORS = (_RANDOM.integers(0, 2**63, (BANDS * SKETCHES_PER_BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,6 +167,44 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return write_and_reread(with_texts.where(aligned("a", "b")).select("src", "dst"), "links")
 
 
+def _pairs_across_groups(candidates: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (src, dst) that share a band but no group and may be similar, without those that hold an end of the band.
+
+    Words are counted in ``COUNTERS`` classes.  Each edit changes few counts, so
+    texts whose counts differ too much can't be similar, and only the other pairs
+    leave their task.  A band of many texts is compared in blocks of about ``BLOCK``.
+    """
+
+    @F.pandas_udf("binary")
+    def counts(texts: pd.Series) -> pd.Series:
+        classes = lambda text: np.fromiter(map(_WORDS.__getitem__, text.split()), np.uint64) % np.uint64(COUNTERS)
+        return texts.map(lambda text: np.bincount(classes(text).astype(int), minlength=COUNTERS).astype(np.uint32).tobytes())
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sides = [rows[rows["part"] == rows[side].iloc[0]] for side in ("one", "two")]
+        (first, a, keys), (second, b, other_keys) = (
+            (np.frombuffer(b"".join(side["counts"]), np.uint32).reshape(-1, COUNTERS), side["group"].to_numpy(), side["key"].to_numpy())
+            for side in sides)
+        words, found = second.sum(1), []
+        for own, group, key in zip(first, a, keys):
+            longer = np.maximum(own.sum(), words)
+            near = (longer - np.minimum(own, second).sum(1) <= (1 - SIMILARITY) * longer + 1e-9) & (b != group)
+            found += [(min(key, other), max(key, other)) for other in other_keys[near]]
+        return pd.DataFrame(found, columns=["src", "dst"], dtype=object)
+
+    band = ["place", "band"]
+    apart = (candidates.where("key != low and key != high").join(groups.withColumnRenamed("node", "key"), "key", "left")
+             .select(*band, "key", F.coalesce("component", "key").alias("group")))
+    mixed = (apart.groupBy(*band).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"),
+                                      F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select(*band, "parts"))
+    dealt = (apart.join(mixed, band).join(texts.select("key", counts("text").alias("counts")), "key")
+             .withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other")))
+    return dealt.groupBy(*band, "one", "two").applyInPandas(compare, "src string, dst string").distinct()
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, group_id, key (digest of the text) and component (key that names the group) for every row of ``docs``.
 
@@ -179,7 +220,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     members = distinct.select("key", F.posexplode("bands").alias("place", "band"))
     ends = (members.groupBy("place", "band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
             .where("low < high"))
-    candidates = write_and_reread(members.join(ends, ["place", "band"]).select("key", "low", "high"), "candidates")
+    candidates = write_and_reread(members.join(ends, ["place", "band"]).select("place", "band", "key", "low", "high"),
+                                  "candidates")
 
     pairs = (candidates.select(F.explode(F.array(F.struct(F.col("key").alias("src"), F.col("low").alias("dst")),
                                                  F.struct(F.col("high").alias("src"), F.col("key").alias("dst")))).alias("p"))
@@ -196,9 +238,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     label = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
     rest = (pairs.join(first, ["src", "dst"], "left_anti").join(label("src"), "src", "left").join(label("dst"), "dst", "left")
             .where(~F.coalesce(F.col("src_group") == F.col("dst_group"), F.lit(False))).select("src", "dst"))
-    more = _links(rest, texts)
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more)).select("node", "component")
+    for find_rest in (lambda: rest, lambda: _pairs_across_groups(candidates, groups, texts)):
+        more = _links(find_rest(), texts)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links).select("node", "component")
 
     labelled = sketches.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "key"))

@@ -91,6 +91,19 @@ def test_near_duplicates(spark):
     assert near.group_near_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_between_texts_of_a_crowded_band(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 20)
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    passage, texts = words(70), []
+    for _ in range(60):  # all share the passage, but only the two texts of each pair are near copies
+        own = words(30)
+        texts += [" ".join(passage + own), " ".join(passage + own[:-1] + words(1))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near.group_near_duplicates(table).collect()}
+    assert groups == {i: i - i % 2 for i in range(120)}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(6)
