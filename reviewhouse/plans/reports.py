@@ -56,9 +56,7 @@ def brand_preference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_preference_of(Warehouse(spark, tables_dir))
 
 
-def top_brand_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The most-reviewed brand of each category in the latest load (ties kept), ten largest."""
-    wh = Warehouse(spark, tables_dir)
+def top_brand_per_category_of(wh: Warehouse, k: int = 10) -> DataFrame:
     counts = _brand_counts(wh.latest_facts, wh.current_products, wh.dim_category)
     leaders = leaders_per_group(counts, ["product_category"], "total_reviews")
     return top_k(leaders.select("product_category", "product_brand", "total_reviews"),
@@ -66,24 +64,35 @@ def top_brand_per_category(spark: SparkSession, tables_dir: str, k: int = 10) ->
                   F.col("product_brand").asc_nulls_first()], k)
 
 
-def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Ten most-reviewed product categories in the latest load."""
-    wh = Warehouse(spark, tables_dir)
+def top_brand_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most-reviewed brand of each category in the latest load (ties kept), ten largest."""
+    return top_brand_per_category_of(Warehouse(spark, tables_dir), k)
+
+
+def top_categories_of(wh: Warehouse, k: int = 10) -> DataFrame:
     counts = (wh.latest_facts.select("category_id").join(wh.dim_category, "category_id")
               .groupBy(F.col("category").alias("product_category"))
               .agg(F.count(F.lit(1)).alias("total_reviews")))
     return top_k(counts, [F.col("total_reviews").desc(), F.col("product_category").asc_nulls_first()], k)
 
 
-def reviews_by_price_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews per price band in the latest load (a review count, not distinct products)."""
-    wh = Warehouse(spark, tables_dir)
+def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ten most-reviewed product categories in the latest load."""
+    return top_categories_of(Warehouse(spark, tables_dir), k)
+
+
+def reviews_by_price_bucket_of(wh: Warehouse) -> DataFrame:
     bands = F.broadcast(wh.dim_band.select("price_bucket_id", "price_bucket_name"))
     return (wh.latest_facts.select("price_bucket_id").join(bands, "price_bucket_id")
             .groupBy(F.col("price_bucket_name").alias("price_bucket"))
             .agg(F.count(F.lit(1)).alias("total_products_reviewed")))
 
 
+def reviews_by_price_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per price band in the latest load (a review count, not distinct products)."""
+    return reviews_by_price_bucket_of(Warehouse(spark, tables_dir))
+
+
 def brand_preference_history(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Brand preference over every load, each review judged with the version it was loaded against."""
     wh = Warehouse(spark, tables_dir)

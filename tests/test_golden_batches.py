@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewhouse.plans import reports
 from reviewhouse.plans.load import LoadFailed, load_warehouse, WarehouseLoad
 from reviewhouse.plans.model import Warehouse
+from reviewhouse.plans.published import PublishedWarehouse, reports_of
 from reviewhouse.sources.tables import WarehouseStore
 
 BATCH1_PRODUCTS = [
@@ -194,3 +195,21 @@ def test_a_batch_reads_only_its_own_paths(spark, tmp_path):
     feed = spark.read.parquet(str(tmp_path / "feed"))
     plan = WarehouseLoad(spark, WarehouseStore(spark, str(tmp_path / "w")), feed, feed)._batch_lines("products", D1)
     assert "GreaterThanOrEqual(file_path" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_of_the_published_warehouse(spark, tmp_path, first_batch):
+    store = WarehouseStore(spark, str(tmp_path / "published"))
+    reviews = _lines(spark, "reviews", [(D1, BATCH1_REVIEWS)])
+    load_warehouse(spark, store, _lines(spark, "products", [(D1, BATCH1_PRODUCTS)]), reviews)
+    both = _lines(spark, "products", [(D1, BATCH1_PRODUCTS), (D2, BATCH2_PRODUCTS)])
+    with pytest.raises(LoadFailed):  # the half-loaded second batch changes no report
+        load_warehouse(spark, store, both, reviews, fail_at="publish")
+    found = reports_of(PublishedWarehouse(store)).collect()
+    rows = lambda name: [tuple(r)[2:] for r in sorted((r for r in found if r.report == name), key=lambda r: r.position or 0)]
+    assert [(c, b, n, hi, lo, ratio) for c, b, _, n, hi, lo, ratio in rows("brand_preference")] == [
+        tuple(r) for r in reports.brand_preference_of(first_batch).collect()]
+    assert [(r[0], r[1], r[3]) for r in rows("top_brand_per_category")] == [
+        tuple(r) for r in reports.top_brand_per_category_of(first_batch).collect()]
+    assert [(r[0], r[3]) for r in rows("top_categories")] == [tuple(r) for r in reports.top_categories_of(first_batch).collect()]
+    assert {(r[2], r[3]) for r in rows("reviews_by_price_bucket")} == {("Below_100", 7), ("Below_200", 2), ("NA", 1)}
+    assert all((r.position is None) == (r.report == "reviews_by_price_bucket") for r in found)
