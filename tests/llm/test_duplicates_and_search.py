@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewhouse.llm import near_duplicates as near
 from reviewhouse.llm import repeats
 from reviewhouse.llm.exact_search import top_inner_products
-from reviewhouse.llm.neighbours import nearest_neighbours
+from reviewhouse.llm.neighbours import PROBE, CentroidGraph, lists_to_read, nearest_neighbours
 from reviewhouse.llm.suffix_array import common_prefixes, suffix_array
 from reviewhouse.llm.vectors import usable_vectors
 
@@ -139,6 +139,15 @@ def test_searches(vectors):
     assert found[2020] == [7, *range(2000, 2009)]
 
 
+def test_queries_read_every_list_that_is_near_enough():
+    rng = np.random.default_rng(9)
+    centroids, asked = rng.normal(0, 1, (300, 40)), rng.normal(0, 1, (20, 40))
+    far = np.sqrt(((asked[:, None] - centroids) ** 2).sum(2))
+    near = far <= PROBE * far.min(1, keepdims=True)
+    read = lists_to_read(CentroidGraph(centroids), asked, np.full(300, 3000))
+    assert near.sum(1).min() > 64 and (read == near).all()
+
+
 def test_searches_of_few_vectors(vectors):
     few = usable_vectors(vectors.where("vec_id < 4"))
     assert _ranked(top_inner_products(few, F.col("vec_id") == 0))[0] and len(_ranked(nearest_neighbours(few, F.col("vec_id") == 0))[0]) == 3
