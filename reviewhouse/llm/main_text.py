@@ -2,10 +2,10 @@
 
 Markup is stripped to lines, one per block of the page.  Text lengths summed over
 a sliding window of lines show where the text surges and where it dives; what
-lies between belongs to the article.  Lines that the markup names as menu,
-header, footer, advert and the like count as empty.  An article's short first
-and last lines carry little text themselves, so the points move out to the
-borders of the element that holds the densest lines.
+lies between belongs to the article.  Links carry no text of their own there, and
+lines that the markup names as menu, header, footer, advert and the like are left
+out.  An article's short first and last lines carry little text themselves, so
+the points move out over the nearby lines of the element that holds the article.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 3  # lines summed together
+WINDOW = 3   # lines summed together
+SURGE = 100  # characters in a line that always mark it as text; half of the densest line do too
 
 # Elements whose text is never part of an article.
 NOT_TEXT = {"head", "nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe",
@@ -27,6 +28,8 @@ NOT_TEXT = {"head", "nav", "header", "footer", "aside", "form", "script", "style
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li",
           "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure",
           "figcaption", "address", "hr", "details", "summary", "center"}
+# Elements for running text, which menus and footers seldom use.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 # Elements that can hold an article.
 HOLDERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 # Elements without an end tag.
@@ -45,19 +48,25 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether its text is left out, holders around
         self.parts: list[str] = []
-        self.lines: list[tuple[str, tuple[int, ...]]] = []
+        # text, its length outside links, whether it is prose, holders around
+        self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        self.in_link = False
+        self.linked = 0
         self.holders = 0
         self.articles: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.open[-1][2] if self.open else ()))
-        self.parts = []
+            tag, _, around = self.open[-1] if self.open else ("", False, ())
+            self.lines.append((text, max(0, len(text) - self.linked), tag in PROSE, around))
+        self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID or tag not in BLOCKS and tag not in NOT_TEXT:
@@ -77,6 +86,8 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a" or tag in BLOCKS:  # a link that is never closed ends with its line
+            self.in_link = False
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]
@@ -87,6 +98,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self.open or not self.open[-1][1]:
             self.parts.append(data)
+            if self.in_link:
+                self.linked += len(" ".join(data.split()))
 
 
 def main_text(html: str | None) -> str:
@@ -99,21 +112,50 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    sizes = np.array([len(text) for text, _ in page.lines])
+    texts, sizes, prose, holders = zip(*page.lines)
+    surge, dive = _text_between(sizes, prose, holders, page.articles)
+    return "\n".join(texts[surge:dive])
+
+
+def _text_between(sizes: tuple[int, ...], prose: tuple[bool, ...], holders: tuple[tuple[int, ...], ...],
+                  articles: set[int]) -> tuple[int, int]:
+    """First line of the main text, and the line after its last."""
+    sizes = np.array(sizes) if any(sizes) else np.ones(len(sizes), int)
     sums = np.convolve(np.pad(sizes, WINDOW // 2), np.ones(WINDOW, int), "valid")
-    inside = np.array([not page.articles.isdisjoint(around) for _, around in page.lines])
-    sums = np.where(inside | ~inside.any(), sums, 0)  # a page that names its article surges nowhere else
-    peak = int(sums.argmax())
-    dense = sums >= max(1, sums[peak] // 10)
-    surge = peak - int(np.argmin(dense[peak::-1])) + 1 if not dense[:peak + 1].all() else 0
-    dive = peak + int(np.argmin(dense[peak:])) if not dense[peak:].all() else len(sizes)
-    held = set(page.lines[peak][1])
-    for _, around in page.lines[surge:dive]:
-        held &= set(around)
-    named = held & page.articles
-    holder = min(named) if named else max(held, default=None)
-    return "\n".join(text for at, (text, around) in enumerate(page.lines)
-                     if (holder in around if holder is not None else surge <= at < dive))
+    start = max(0, int(sums.argmax()) - WINDOW // 2)
+    peak = start + int(sizes[start:start + WINDOW].argmax())
+    article = min(articles.intersection(holders[peak]), default=None)
+    if article is not None:  # holds little else, so any window with text outside links counts
+        text = [at for at, around in enumerate(holders) if article in around and sums[at]]
+        return text[0], text[-1] + 1
+    enough = min(SURGE, int(sizes[peak]) // 2)
+
+    def end_of_text(at: int, step: int) -> int:
+        """The last line in this direction that carries much text before the sums dive to nothing."""
+        last = at
+        while 0 <= at < len(sizes) and sums[at]:
+            last = at if sizes[at] >= enough else last
+            at += step
+        return last
+
+    surge, dive = end_of_text(peak, -1), end_of_text(peak, 1)
+    holder = max(set(holders[peak]).intersection(*holders[surge:dive + 1]), default=None)
+    # An element around the whole page tells nothing about the blocks in it, only about the lines directly in it.
+    apart = any(holder not in around for around in holders)
+
+    def move_out(edge: int, step: int) -> int:
+        """To the holder's own last line in this direction, and over short lines near the text: prose, or blocks in the holder."""
+        last = at = edge
+        while 0 <= at + step < len(sizes):
+            at += step
+            near = abs(at - edge) <= WINDOW
+            if sizes[at] and (max(holders[at], default=None) == holder or prose[at] and near):
+                last = edge = at
+            elif sizes[at] and apart and holder in holders[at] and near:
+                last = at
+        return last
+
+    return move_out(surge, -1), move_out(dive, 1) + 1
 
 
 def extract(pages: DataFrame) -> DataFrame:
