@@ -22,12 +22,12 @@ WINDOW = 3   # lines summed together
 SURGE = 100  # characters in a line that always mark it as text; half of the densest line do too
 
 # Elements whose text is never part of an article.
-NOT_TEXT = {"head", "nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe",
+NOT_TEXT = {"head", "nav", "header", "footer", "aside", "script", "style", "noscript", "template", "iframe",
             "svg", "button", "select", "textarea", "object", "canvas", "dialog", "menu"}
 # Elements that end a line of text.
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li",
           "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure",
-          "figcaption", "address", "hr", "details", "summary", "center"}
+          "figcaption", "address", "hr", "details", "summary", "center", "form"}
 # Elements for running text, which menus and footers seldom use.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 # Elements that can hold an article.
@@ -39,17 +39,28 @@ _SIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|"
     r"sidebar|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|recommended|newsletter|"
     r"subscribe|subscription|widget|login|search)(?:$|[\s_-])", re.I)
+# Those of them that name text which can be longer than the article.
+_ADDED_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|footer|comments?|disqus|"
+                          r"replies|related|recommended)(?:$|[\s_-])", re.I)
 
 
 class _Lines(HTMLParser):
-    """Collects lines of text, each with the chain of holders around it."""
+    """Collects lines of text, each with the chain of holders around it.
+
+    Forms and elements with a telling class or id are marked, and their lines are
+    left out.  But a page's layout may be in a form or named after its sidebar.  So
+    marks don't reach into an article element, and are lifted from an element
+    that holds most of the text.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether its text is left out, holders around
+        # tag, whether its text is never read, marks on it and around it, holders around
+        self.open: list[tuple[str, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.parts: list[str] = []
-        # text, its length outside links, whether it is prose, holders around
-        self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        # text, its length outside links, whether it is prose, holders around, marks
+        self.lines: list[tuple[str, int, bool, tuple[int, ...], tuple[int, ...]]] = []
+        self.marks: list[bool] = []  # whether a mark names text that can be longer than the article
         self.in_link = False
         self.linked = 0
         self.holders = 0
@@ -58,8 +69,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, _, around = self.open[-1] if self.open else ("", False, ())
-            self.lines.append((text, max(0, len(text) - self.linked), tag in PROSE, around))
+            tag, _, marks, around = self.open[-1] if self.open else ("", False, (), ())
+            self.lines.append((text, max(0, len(text) - self.linked), tag in PROSE, around, marks))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -73,15 +84,19 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        _, out, around = self.open[-1] if self.open else ("", False, ())
+        _, out, marks, around = self.open[-1] if self.open else ("", False, (), ())
+        if tag in ("article", "main") and self.articles.isdisjoint(around):
+            marks = ()
         if tag in HOLDERS:
             self.holders += 1
             around = (*around, self.holders)
             if tag in ("article", "main"):
                 self.articles.add(self.holders)
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        side = tag not in ("html", "body", "article", "main") and bool(names) and bool(_SIDE_WORDS.search(names))
-        self.open.append((tag, out or tag in NOT_TEXT or side, around))
+        if tag == "form" or tag not in ("html", "body", "article", "main") and _SIDE_WORDS.search(names):
+            marks = (*marks, len(self.marks))
+            self.marks.append(bool(_ADDED_WORDS.search(names)))
+        self.open.append((tag, out or tag in NOT_TEXT, marks, around))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -92,7 +107,7 @@ class _Lines(HTMLParser):
             if self.open[at][0] == tag:
                 del self.open[at:]
                 break
-            if tag not in HOLDERS and tag not in NOT_TEXT and self.open[at][0] in HOLDERS:
+            if tag not in HOLDERS and tag not in NOT_TEXT and tag != "form" and self.open[at][0] in HOLDERS:
                 break  # a stray end tag doesn't close what lies around it
 
     def handle_data(self, data):
@@ -101,6 +116,26 @@ class _Lines(HTMLParser):
             if self.in_link:
                 self.linked += len(" ".join(data.split()))
 
+    def unmarked(self) -> list[tuple[str, int, bool, tuple[int, ...]]]:
+        """The lines without marks, once these are lifted from elements that hold most of the text."""
+        held, longest = [0] * len(self.marks), [0] * len(self.marks)
+        for _, size, _, _, marks in self.lines:
+            added = any(self.marks[mark] for mark in marks)
+            for mark in marks:
+                if self.marks[mark] or not added:
+                    held[mark] += size
+                    longest[mark] = max(longest[mark], size)
+        lifted: set[int] = set()
+        rest = [line[:4] for line in self.lines if not line[4]]
+        for mark, added in enumerate(self.marks):  # outer elements come first
+            if longest[mark] < SURGE or held[mark] <= 2 * sum(size for _, size, _, _ in rest):
+                continue
+            told = [size for _, size, _, around in rest if added or not self.articles.isdisjoint(around)]
+            if max(told, default=0) < SURGE:
+                lifted.add(mark)
+                rest = [line[:4] for line in self.lines if lifted.issuperset(line[4])]
+        return rest
+
 
 def main_text(html: str | None) -> str:
     """Main text of a page, one line per block; empty for a null or empty page."""
@@ -110,9 +145,10 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.unmarked()
+    if not lines:
         return ""
-    texts, sizes, prose, holders = zip(*page.lines)
+    texts, sizes, prose, holders = zip(*lines)
     surge, dive = _text_between(sizes, prose, holders, page.articles)
     return "\n".join(texts[surge:dive])
 
