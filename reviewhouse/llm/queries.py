@@ -18,6 +18,8 @@ from reviewhouse.llm import (
     personal_data,
     quality,
     repeats,
+    vector_codes,
+    vector_duplicates,
 )
 from reviewhouse.llm.common import held_out, read_table
 from reviewhouse.llm.vectors import usable_vectors
@@ -85,3 +87,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near.group_near_duplicates(read_table(spark, tables_dir, "documents")).select("doc_id", "group_id")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as sixteen bytes, with what that loses."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that every vector belongs to."""
+    return vector_duplicates.group_near_vectors(read_table(spark, tables_dir, "embeddings"))
