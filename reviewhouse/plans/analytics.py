@@ -9,13 +9,13 @@ from reviewhouse.operators.ranking import top_k, top_per_group
 from reviewhouse.plans.model import Warehouse
 
 
-def _with_category(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+def with_category(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     facts = wh.fact_rows if facts is None else facts
     return facts.join(wh.dim_category, "category_id").withColumnRenamed("category", "product_category")
 
 
 def category_review_trend_of(wh: Warehouse) -> DataFrame:
-    return (_with_category(wh).groupBy("product_category", F.col("created_date").alias("load_date"))
+    return (with_category(wh).groupBy("product_category", F.col("created_date").alias("load_date"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.col("rating").cast("double")).alias("avg_rating")))
 
 
@@ -36,7 +36,7 @@ def review_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_helpful_reviews(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The three most helpful reviews of each category."""
     wh = Warehouse(spark, tables_dir)
-    rated = _with_category(wh, wh.fact_rows.where(F.col("helpful_ratio").isNotNull()))
+    rated = with_category(wh, wh.fact_rows.where(F.col("helpful_ratio").isNotNull()))
     top = top_per_group(rated, ["product_category"],
                         [F.col("helpful_ratio").desc(), F.col("file_path").asc(), F.col("line_no").asc(),
                          F.col("item").asc()], k)
@@ -46,7 +46,7 @@ def most_helpful_reviews(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
 
 def rating_distribution_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each star rating within each category."""
-    counts = (_with_category(Warehouse(spark, tables_dir)).groupBy("product_category", "rating")
+    counts = (with_category(Warehouse(spark, tables_dir)).groupBy("product_category", "rating")
               .agg(F.count(F.lit(1)).alias("reviews")))
     total = F.sum("reviews").over(Window.partitionBy("product_category"))
     return counts.withColumn("share", (F.col("reviews") / total).cast("double"))

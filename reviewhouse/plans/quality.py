@@ -155,32 +155,6 @@ def raw_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _both(profile)
 
 
-def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL or repeated values of each declared key, and of (asin, load date) in staging."""
-    wh = Warehouse(spark, tables_dir)
-
-    def audit(table: str, df: DataFrame, key, is_null=None) -> DataFrame:
-        is_null = key.isNull() if is_null is None else is_null
-        return (df.select(key.alias("key_value"), is_null.alias("_null")).groupBy("key_value")
-                .agg(F.count(F.lit(1)).alias("rows"), F.max("_null").alias("_null"))
-                .where(F.col("_null") | (F.col("rows") > 1))
-                .select(F.lit(table).alias("table_name"),
-                        F.coalesce(F.col("key_value").cast("string"), F.lit("NULL")).alias("key_value"),
-                        "rows"))
-
-    natural = F.concat(F.coalesce(F.col("asin"), F.lit("NULL")), F.lit("|"),
-                       F.date_format("load_date", "yyyy-MM-dd"))
-    checks = [audit("dim_product", wh.dim_product, F.col("product_id")),
-              audit("dim_prod_category", wh.dim_category, F.col("category_id")),
-              audit("dim_price_bucket", wh.dim_band, F.col("price_bucket_id")),
-              audit("fact_product_reviews", wh.fact, F.col("review_id")),
-              audit("stg_products", wh.stage_products, natural, F.col("asin").isNull())]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 # Expected-result SQL (DuckDB dialect, landing tables registered as views under
 # their names) stating what late_files returns.
 LATE_FILES_SQL = r"""

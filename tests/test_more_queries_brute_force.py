@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from reviewhouse.plans import analytics, catalogue, quality
+from reviewhouse.plans import analytics, catalogue, key_audit, quality
 from tests import brute_force as bf
 from tests.test_queries_brute_force import _approx, _rows
 
@@ -184,7 +184,7 @@ def test_primary_key_audit(spark, case):
     c = Counter((r["asin"], r["load_date"]) for r in m["stage_products"])
     want = [("stg_products", f"{'NULL' if a is None else a}|{d.isoformat()}", n)
             for (a, d), n in c.items() if a is None or n > 1]
-    assert _rows(quality.primary_key_audit(spark, folder)) == sorted(want, key=repr)
+    assert _rows(key_audit.primary_key_audit(spark, folder)) == sorted(want, key=repr)
 
 
 def test_decimal_prices_round_trip():
