@@ -10,15 +10,20 @@ of pieces.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reviewhouse.llm.common import BoundedCache, write_and_reread
 
@@ -27,13 +32,46 @@ END_OF_DOCUMENT = 0
 CACHED_WORDS = 800_000
 
 
+# Words that need no more normalising than lower case: Latin letters, digits and marks, without | as special tokens have it.
+_PLAIN = re.compile(r"[\t\n\r -{}~\u00a1-\u012f\u0131-\u024f]*").fullmatch
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable ones are themselves, others follow from U+0100."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(others)}
+
+
+def _plain_encoder(tokenizer_json: str):
+    """Encodes plain words as the tokenizer does, only faster; None if the vocabulary has another form.
+
+    A zero byte stands for the end of a word.  The vocabulary lists single bytes
+    first, then those at word ends, then merges in order, so its ids are ranks.
+    """
+    parts = json.loads(tokenizer_json)
+    if parts["model"].get("end_of_word_suffix") != "</w>" or parts["pre_tokenizer"]["type"] != "Sequence":
+        return None
+    letters, special = _byte_letters(), {token["content"] for token in parts["added_tokens"]}
+    ranks = {}
+    for token, rank in parts["model"]["vocab"].items():
+        if token not in special:
+            start = token.removesuffix("</w>")
+            ranks[bytes(map(letters.__getitem__, start)) + b"\0" * (start != token)] = rank
+    encode = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    return lambda word: encode("\0".join([*split(word.lower()), ""]))
+
+
 @lru_cache(maxsize=2)
 def _words(tokenizer_json: str) -> BoundedCache:
-    from tokenizers import Tokenizer
+    tokenizer, plain = Tokenizer.from_str(tokenizer_json), _plain_encoder(tokenizer_json)
+
+    def ids(word: str) -> bytes:
+        found = plain(word) if plain and _PLAIN(word) else tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return BoundedCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(),
-                        CACHED_WORDS)
+    return BoundedCache(ids, CACHED_WORDS)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
