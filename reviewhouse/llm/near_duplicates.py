@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, SKETCHES_PER_BAND = 12, 2
 CACHED_WORDS = 400_000
-COUNTERS = 256  # classes of words that are counted to tell texts apart cheaply
-BLOCK = 2048    # texts of one band compared together
+BLOCK = 256     # texts of one band compared together
+BLOCK_LETTERS = 10_000_000  # and their letters
 
 _RANDOM = np.random.default_rng(7)
 _SEEDS, _FACTORS = (_RANDOM.integers(0, 2**63, (BANDS * SKETCHES_PER_BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -167,42 +167,74 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return write_and_reread(with_texts.where(aligned("a", "b")).select("src", "dst"), "links")
 
 
-def _pairs_across_groups(candidates: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (src, dst) that share a band but no group and may be similar, without those that hold an end of the band.
+def _word_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Dense ids of the words of all texts, made distinct by occurrence, and how many each text has."""
+    found = []
+    for text in texts:
+        words = np.sort(np.fromiter(map(_WORDS.__getitem__, text.split()), np.uint64))
+        start = np.append(True, words[1:] != words[:-1])[:len(words)]
+        places = np.arange(len(words))
+        nth = places - np.maximum.accumulate(np.where(start, places, 0))
+        found.append(words + nth.astype(np.uint64) * _MIX)
+    return np.unique(np.concatenate(found), return_inverse=True)[1], np.array(list(map(len, found)))
 
-    Words are counted in ``COUNTERS`` classes.  Each edit changes few counts, so
-    texts whose counts differ too much can't be similar, and only the other pairs
-    leave their task.  A band of many texts is compared in blocks of about ``BLOCK``.
-    """
 
-    @F.pandas_udf("binary")
-    def counts(texts: pd.Series) -> pd.Series:
-        classes = lambda text: np.fromiter(map(_WORDS.__getitem__, text.split()), np.uint64) % np.uint64(COUNTERS)
-        return texts.map(lambda text: np.bincount(classes(text).astype(int), minlength=COUNTERS).astype(np.uint32).tobytes())
+def link_groups(one: pd.DataFrame, two: pd.DataFrame, place: int) -> list[tuple[str, str]]:
+    """Links between texts of ``one`` and ``two`` (key, group, bands, text) that join groups not joined before.
+
+    Texts that have too few words in common can't be similar, and those that
+    share an earlier band than that at ``place`` meet there.  The others are
+    aligned, unless links found before have joined their groups already.
+    """
+    bands, other_bands = (np.stack(side["bands"])[:, :place] for side in (one, two))
+    keys, texts, other_keys, other_texts = (side[name].to_numpy() for side in (one, two) for name in ("key", "text"))
+    names = pd.factorize(pd.concat([one["group"], two["group"]]))[0]
+    groups, other_groups = names[:len(one)].copy(), names[len(one):].copy()
+    words, sizes = _word_sets([*texts, *other_texts])
+    starts = np.cumsum(sizes) - sizes
+    others, other_sizes, other_starts = words[starts[len(one)]:], sizes[len(one):], starts[len(one):] - starts[len(one)]
+    has, found = np.zeros(words.max() + 1, bool), []
+    for row in range(len(one)):
+        own = words[starts[row]:starts[row] + sizes[row]]
+        has[own] = True
+        common = np.add.reduceat(has[others], other_starts, dtype=np.int64)  # every text in a band has words
+        has[own] = False
+        longer = np.maximum(sizes[row], other_sizes)
+        near = (longer - common <= (1 - SIMILARITY) * longer + 1e-9) & (other_groups != groups[row])
+        near &= ~(other_bands == bands[row]).any(1)
+        for at in np.flatnonzero(near):
+            if other_groups[at] != groups[row] and similar(texts[row], other_texts[at]):
+                found.append((keys[row], other_keys[at]))
+                joined = other_groups[at]
+                groups[groups == joined] = groups[row]
+                other_groups[other_groups == joined] = groups[row]
+    return found
+
+
+def _links_across_groups(candidates: DataFrame, groups: DataFrame, texts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Links (src, dst) between texts that share a band but no group, without those that hold an end of the band.
+
+    The texts of a band are dealt to parts of bounded size, and every two parts
+    meet in a task.  It returns fewer links than it has texts, however many are similar.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sides = [rows[rows["part"] == rows[side].iloc[0]] for side in ("one", "two")]
-        (first, a, keys), (second, b, other_keys) = (
-            (np.frombuffer(b"".join(side["counts"]), np.uint32).reshape(-1, COUNTERS), side["group"].to_numpy(), side["key"].to_numpy())
-            for side in sides)
-        words, found = second.sum(1), []
-        for own, group, key in zip(first, a, keys):
-            longer = np.maximum(own.sum(), words)
-            near = (longer - np.minimum(own, second).sum(1) <= (1 - SIMILARITY) * longer + 1e-9) & (b != group)
-            found += [(min(key, other), max(key, other)) for other in other_keys[near]]
-        return pd.DataFrame(found, columns=["src", "dst"], dtype=object)
+        one, two = (rows[rows["part"] == rows[side].iloc[0]] for side in ("one", "two"))
+        return pd.DataFrame(link_groups(one, two, rows["place"].iloc[0]), columns=["src", "dst"], dtype=object)
 
     band = ["place", "band"]
     apart = (candidates.where("key != low and key != high").join(groups.withColumnRenamed("node", "key"), "key", "left")
              .select(*band, "key", F.coalesce("component", "key").alias("group")))
-    mixed = (apart.groupBy(*band).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"),
-                                      F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select(*band, "parts"))
-    dealt = (apart.join(mixed, band).join(texts.select("key", counts("text").alias("counts")), "key")
+    sized = texts.select("key", "text", F.length("text").alias("letters"))
+    mixed = (apart.join(sized.select("key", "letters"), "key").groupBy(*band)
+             .agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("letters") / BLOCK_LETTERS)).cast("int").alias("parts"),
+                  F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least < most").select(*band, "parts"))
+    dealt = (apart.join(mixed, band).join(sized.select("key", "text"), "key").join(bands, "key")
              .withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other")))
-    return dealt.groupBy(*band, "one", "two").applyInPandas(compare, "src string, dst string").distinct()
+    return write_and_reread(dealt.groupBy(*band, "one", "two").applyInPandas(compare, "src string, dst string"), "links")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -238,8 +270,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     label = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
     rest = (pairs.join(first, ["src", "dst"], "left_anti").join(label("src"), "src", "left").join(label("dst"), "dst", "left")
             .where(~F.coalesce(F.col("src_group") == F.col("dst_group"), F.lit(False))).select("src", "dst"))
-    for find_rest in (lambda: rest, lambda: _pairs_across_groups(candidates, groups, texts)):
-        more = _links(find_rest(), texts)
+    for find_more in (lambda: _links(rest, texts), lambda: _links_across_groups(candidates, groups, texts, distinct)):
+        more = find_more()
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links).select("node", "component")
