@@ -28,6 +28,7 @@ LENGTH = 50                         # bytes that a repeated string has at least
 GRAM = 24                           # bytes of an anchor
 STARTS = LENGTH - GRAM + 1          # strings of LENGTH bytes around an anchor
 AROUND = LENGTH + STARTS - 1        # bytes that those strings cover together
+HASH_BYTES = 5
 BATCH_ROWS = 512
 SHARD_BYTES = 8_000_000             # bytes of text per shard
 BORDER = 0xFF                       # never occurs in UTF-8
@@ -89,14 +90,14 @@ def _dealt(batch: str, values: dict[str, np.ndarray], shard: np.ndarray, pack=_p
 
 
 def _short(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """What names a hash within its shard, six bytes each.  Rare mix-ups only cost a needless comparison."""
+    """What names a hash within its shard, ``HASH_BYTES`` each.  Rare mix-ups only cost a needless comparison."""
     rest = hashes // np.uint64(shards)
-    return rest.view(np.uint8).reshape(-1, 8)[:, :6]
+    return rest.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
 
 
 def _whole(short: bytes) -> np.ndarray:
     """The numbers that ``_short`` wrote."""
-    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel()
+    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
 
 
 def _copies(rows: DataFrame) -> DataFrame:
@@ -188,19 +189,38 @@ def first_documents(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np
     _, first, same = np.unique(around.view(f"V{AROUND}").ravel(), return_index=True, return_inverse=True)
     smallest = np.full(len(first), LAST)
     np.minimum.at(smallest, same, doc)
-    text = np.full((len(first), AROUND + 1), BORDER, np.uint8)
-    text[:, :-1] = around[first]
-    inside = np.cumsum(np.pad(text == BORDER, ((0, 0), (1, 0))), axis=1)
+    rows = around[first]
+    inside = np.cumsum(np.pad(rows == BORDER, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
     valid = inside[:, LENGTH:LENGTH + STARTS] == inside[:, :STARTS]
-    text = text.ravel()
-    order = suffix_array(text)
-    borders = np.zeros(len(text), bool)
-    borders[::AROUND + 1] = True
-    runs = np.flatnonzero(common_prefixes(text, order, AROUND, borders)[order] < LENGTH)
-    earliest = np.empty(len(text), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(smallest[order // (AROUND + 1)], runs),
-                                np.diff(np.append(runs, len(order))))
-    return earliest.reshape(-1, AROUND + 1)[same, :STARTS], valid[same]
+    earliest = np.repeat(smallest[:, None], STARTS, axis=1)
+    compared = np.flatnonzero(_may_match(rows))
+    if len(compared):
+        text = np.full((len(compared), AROUND + 1), BORDER, np.uint8)
+        text[:, :-1] = rows[compared]
+        text = text.ravel()
+        order = suffix_array(text)
+        borders = np.zeros(len(text), bool)
+        borders[::AROUND + 1] = True
+        runs = np.flatnonzero(common_prefixes(text, order, AROUND, borders)[order] < LENGTH)
+        found = np.empty(len(text), np.int64)
+        found[order] = np.repeat(np.minimum.reduceat(smallest[compared[order // (AROUND + 1)]], runs),
+                                 np.diff(np.append(runs, len(order))))
+        earliest[compared] = found.reshape(-1, AROUND + 1)[:, :STARTS]
+    return earliest[same], valid[same]
+
+
+def _may_match(rows: np.ndarray) -> np.ndarray:
+    """Which of some distinct surroundings can have ``LENGTH`` bytes around their anchor in common with others.
+
+    Those bytes reach at least ``STARTS // 2`` bytes beyond the anchor on one side.
+    """
+    more, anchor = STARTS // 2, STARTS - 1
+    found = np.zeros(len(rows), bool)
+    for start, end in ((anchor - more, anchor + GRAM), (anchor, anchor + GRAM + more)):
+        part = np.ascontiguousarray(rows[:, start:end]).view(f"V{end - start}").ravel()
+        _, same, counts = np.unique(part, return_inverse=True, return_counts=True)
+        found |= counts[same] > 1
+    return found
 
 
 def _repeated_starts(surroundings: DataFrame) -> DataFrame:
