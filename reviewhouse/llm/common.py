@@ -40,15 +40,23 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+LONGEST_CACHED = 48  # letters; scripts without blanks make words as long as texts
+
+
 class BoundedCache(dict):
-    """A dict that computes missing values and starts afresh at ``limit`` entries, so memory stays bounded."""
+    """A dict that computes missing values and starts afresh at ``limit`` entries.
+
+    Values of long keys are computed each time, so what the cache holds is bounded in bytes too.
+    """
 
     def __init__(self, compute, limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value

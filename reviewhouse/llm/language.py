@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.common import BoundedCache, bounded_sample
+from reviewhouse.llm.common import LONGEST_CACHED, bounded_sample
 
 TRAINING_ROWS = 4_000       # labelled documents that the trigram counts are taken from, about
 SWITCH_PENALTY = 12.0       # natural-log units that a change of language costs
@@ -176,6 +176,9 @@ class _Labeller:
                 if None in at:  # the cache has just been emptied
                     self.learn(list(set(part) - self.places.keys()))
                     at = list(map(self.places.__getitem__, part))
+                for chunk in part:
+                    if len(chunk) > LONGEST_CACHED:
+                        self.places.pop(chunk, None)
             at = np.array(at)
             at = at[at > 0]
             scores.append(self.rows[at])
