@@ -42,6 +42,11 @@ _SIDE_WORDS = re.compile(
 # Those of them that name text which can be longer than the article.
 _ADDED_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|footer|comments?|disqus|"
                           r"replies|related|recommended)(?:$|[\s_-])", re.I)
+# Those that never name the subject of a section, and words for parts of a layout.
+_SURE_WORDS = re.compile(r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|comments?|disqus|replies|sidebar|"
+                         r"breadcrumbs?|newsletter|posts?|articles?|stories|links?|news|items?|products?|content|topics|videos?|box|list|bar|"
+                         r"buttons?|icons?|block|area|container|wrap|wrapper|inner|section|title|menu|form)(?:$|[_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Lines(HTMLParser):
@@ -50,7 +55,9 @@ class _Lines(HTMLParser):
     Forms and elements with a telling class or id are marked, and their lines are
     left out.  But a page's layout may be in a form or named after its sidebar.  So
     marks don't reach into an article element, and are lifted from an element
-    that holds most of the text.
+    that holds most of the text.  Inside an article, "related-work" may be the
+    subject of a section: such a mark is lifted by running text, and that of the
+    article's own header by a heading.
     """
 
     def __init__(self):
@@ -65,16 +72,25 @@ class _Lines(HTMLParser):
         self.linked = 0
         self.holders = 0
         self.articles: set[int] = set()
+        self.headers: set[int] = set()         # marks of headers inside articles
+        self.subjects: dict[int, int] = {}     # marks that may name a section's subject, and the text in it so far
+        self.lifted: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             tag, _, marks, around = self.open[-1] if self.open else ("", False, (), ())
-            self.lines.append((text, max(0, len(text) - self.linked), tag in PROSE, around, marks))
+            size = max(0, len(text) - self.linked)
+            self.lines.append((text, size, tag in PROSE, around, marks))
+            for mark in marks:
+                if mark in self.subjects:
+                    self.subjects[mark] += size
+                if tag in HEADINGS and mark in self.headers or self.subjects.get(mark, 0) >= SURGE:
+                    self.lifted.add(mark)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "header":
             self.end_line()
         if tag == "a":
             self.in_link = any(name == "href" for name, _ in attrs)
@@ -92,14 +108,22 @@ class _Lines(HTMLParser):
             around = (*around, self.holders)
             if tag in ("article", "main"):
                 self.articles.add(self.holders)
+        inside = not self.articles.isdisjoint(around)
+        own_header = tag == "header" and inside
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        if tag == "form" or tag not in ("html", "body", "article", "main") and _SIDE_WORDS.search(names):
-            marks = (*marks, len(self.marks))
+        side = tag not in ("html", "body", "article", "main") and tag not in HEADINGS and _SIDE_WORDS.search(names)
+        if tag == "form" or own_header or side:
+            mark = len(self.marks)
+            marks = (*marks, mark)
             self.marks.append(bool(_ADDED_WORDS.search(names)))
-        self.open.append((tag, out or tag in NOT_TEXT, marks, around))
+            if own_header:
+                self.headers.add(mark)
+            elif inside and tag != "form" and not any(_SIDE_WORDS.fullmatch(n) or _SURE_WORDS.search(n) for n in names.split()):
+                self.subjects[mark] = 0
+        self.open.append((tag, out or tag in NOT_TEXT and not own_header, marks, around))
 
     def handle_endtag(self, tag):
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "header":
             self.end_line()
         if tag == "a" or tag in BLOCKS:  # a link that is never closed ends with its line
             self.in_link = False
@@ -125,8 +149,8 @@ class _Lines(HTMLParser):
                 if self.marks[mark] or not added:
                     held[mark] += size
                     longest[mark] = max(longest[mark], size)
-        lifted: set[int] = set()
-        rest = [line[:4] for line in self.lines if not line[4]]
+        lifted = self.lifted
+        rest = [line[:4] for line in self.lines if lifted.issuperset(line[4])]
         for mark, added in enumerate(self.marks):  # outer elements come first
             if longest[mark] < SURGE or held[mark] <= 2 * sum(size for _, size, _, _ in rest):
                 continue
@@ -195,7 +219,11 @@ def _text_between(sizes: tuple[int, ...], prose: tuple[bool, ...], holders: tupl
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars (code points) for every row of ``pages``."""
+    """page_id, url, text and n_chars (code points) for every row of ``pages``.
+
+    Null and empty pages give an empty text, an empty table an empty result.
+    Repeated rows are returned each, and nulls in the other columns stay.
+    """
 
     @F.pandas_udf("string")
     def texts(html: pd.Series) -> pd.Series:
