@@ -165,8 +165,8 @@ def search_shard(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """For each query about its ``k`` nearest other vectors: query_id, rank, vec_id, score (Euclidean distance).
 
-    ``vectors`` holds vec_id and v; those whose length isn't the most common one
-    are left out.  Equal vectors are indexed once, with their smallest ids, which
+    ``vectors`` holds vec_id and v; only vectors with equally many dimensions are
+    compared.  Equal vectors are indexed once, with their smallest ids, which
     is all that a result can show of them.  Distances are exact and ties go to
     the smaller vec_id; only the choice of lists is approximate.  A query with
     fewer than ``k`` others gets them all; an empty table gives an empty result.
@@ -175,12 +175,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     distinct = write_and_reread(
         vectors.withColumn("n", F.row_number().over(among_equals)).where(F.col("n") <= k + 1)
         .groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("ids")), "vectors")
-    lengths = distinct.groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = lengths["dims"] if lengths else 1
-    distinct = distinct.where(F.size("v") == dims)
-    lists = min(MAX_LISTS, (lengths["count"] if lengths else 0) // LIST_ROWS)
+    found = distinct.select(F.col("vec_id").alias("query_id"), F.lit(0.0).alias("score"), "ids").limit(0)
+    for length in distinct.groupBy(F.size("v").alias("dims")).count().collect():  # usually there is one
+        same = F.size("v") == length["dims"]
+        found = found.unionByName(_search(distinct.where(same), vectors.where(is_query & same), length["dims"], length["count"], k))
+    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id != query_id")
+            .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # replicas are found in several shards
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _search(distinct: DataFrame, queries: DataFrame, dims: int, count: int, k: int) -> DataFrame:
+    """query_id, score and ids of the nearest among equally long vectors, from every shard that a query visits."""
+    lists = min(MAX_LISTS, count // LIST_ROWS)
     centroids = fit_centroids(distinct, lists) if lists > 1 else np.zeros((1, dims))
-    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph(centroids))
+    graph = distinct.sparkSession.sparkContext.broadcast(CentroidGraph(centroids))
 
     stored = write_and_reread(_store(distinct, graph), "posting-lists")
     sizes = _rows_per(stored, "list", len(centroids))
@@ -188,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     shards = -(-total // SHARD_ROWS)
     shard_rows = -(-total // shards)
     starts = np.cumsum(sizes) - sizes
-    asked = write_and_reread(_ask(vectors.where(is_query & (F.size("v") == dims)), graph, sizes, starts // shard_rows,
+    asked = write_and_reread(_ask(queries, graph, sizes, starts // shard_rows,
                                   (starts + sizes - 1) // shard_rows), "asked-shards")
     # Many queries of a shard are split into groups, each of which reads the whole shard.
     groups = -(-_rows_per(asked, "shard", shards) // SHARD_ROWS)
@@ -202,13 +212,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return search_shard(queries, rows, k)
 
-    found = (asked.groupBy("shard", "group").cogroup(stored.groupBy("shard", "group"))
+    return (asked.groupBy("shard", "group").cogroup(stored.groupBy("shard", "group"))
              .applyInPandas(search, "query_id long, score double, ids array<long>"))
-    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id != query_id")
-            .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # replicas are found in several shards
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
 
 
 def _rows_per(rows: DataFrame, key: str, values: int) -> np.ndarray:

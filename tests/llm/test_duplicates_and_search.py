@@ -152,3 +152,10 @@ def test_searches_of_few_vectors(vectors):
     few = usable_vectors(vectors.where("vec_id < 4"))
     assert _ranked(top_inner_products(few, F.col("vec_id") == 0))[0] and len(_ranked(nearest_neighbours(few, F.col("vec_id") == 0))[0]) == 3
     assert top_inner_products(few.limit(0), F.col("vec_id") == 0).count() == nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(i, [float(i)] * (2 + i % 3)) for i in range(40)]
+    few = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), allow_zero=False)
+    found = _ranked(nearest_neighbours(few, F.col("vec_id") % 10 == 0, k=2))
+    assert found == {10: [7, 13], 20: [17, 23], 30: [27, 33]}

@@ -7,8 +7,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from reviewhouse.llm import byte_bpe, packing
+from reviewhouse.llm.common import BoundedCache
 from reviewhouse.llm.queries import tokenizer_file
 
 PIECES = ["a", "b", " ", "  ", "\n", "'s", "é", "漢", "the", "ing", "123", ".", "!!", "\t", " \n ", "'ll", "x" * 40]
@@ -72,3 +74,19 @@ def test_packed_documents(spark):
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert packing.pack(docs.limit(0), path).count() == 0
     assert "TOKENIZER_DIR" in os.environ
+
+
+@pytest.mark.parametrize("letters", ["abcdefghij'st", "aéñÇÜßłŃžʼn.,-’ \n\t", "a|<>endoftxΣσİ2½ªº³漢字", "".join(map(chr, range(1, 0x250)))])
+def test_words_are_encoded_as_the_tokenizer_does(letters):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        vocabulary = file.read()
+    words, tokenizer, rng = packing._words(vocabulary), Tokenizer.from_str(vocabulary), random.Random(len(letters))
+    for _ in range(3000):
+        word = "".join(rng.choices(letters, k=rng.randint(0, 14))).replace(" ", "")
+        assert words[word] == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), repr(word)
+
+
+def test_long_words_do_not_fill_the_caches():
+    computed = BoundedCache(len, 1000)
+    assert [computed["x" * n] for n in (3, 5000, 5000)] == [3, 5000, 5000]
+    assert list(computed) == ["xxx"]
