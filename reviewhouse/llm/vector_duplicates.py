@@ -65,35 +65,44 @@ def visited_cells(units: np.ndarray, centroids: np.ndarray, near: float) -> tupl
     return own, enters
 
 
-def link_cell(ids: np.ndarray, units: np.ndarray, home: np.ndarray, copies: np.ndarray, parts: np.ndarray,
-              cosine: float = COSINE) -> pd.DataFrame:
-    """vec_id, n_links and other for every vector that has links here; ``other`` is the first of its linked group.
+def link_parts(rows: pd.DataFrame, others: pd.DataFrame, cosine: float = COSINE) -> pd.DataFrame:
+    """vec_id, n_links and other for the vectors that link ``rows`` and ``others``, or ``rows`` among themselves if there are no others.
 
-    Pairs of visitors are left out, as they meet elsewhere.  If the vectors are
-    from two parts, only pairs across them count.  A link to a vector with
-    copies counts once for each of them.
+    Following ``other`` leads from every vector of a linked group to the same one.
+    A link to a vector with copies counts once for each of them.
     """
-    n = len(ids)
-    linked, links = np.zeros((n, n), bool), np.zeros(n, np.int64)
-    for start in range(0, n, STRIP):
+    alone = others.empty
+    others = rows if alone else others
+    units, across = np.stack(rows["v"]), np.stack(others["v"])
+    ids, other_ids = rows["vec_id"].to_numpy(), others["vec_id"].to_numpy()
+    linked = np.zeros((len(rows), len(others)), bool)
+    links, other_links = np.zeros(len(rows), np.int64), np.zeros(len(others), np.int64)
+    for start in range(0, len(rows), STRIP):
         at = slice(start, start + STRIP)
-        linked[at] = (units[at] @ units.T >= cosine) & (home[at, None] | home)
-        if parts[0] != parts[-1]:
-            linked[at] &= parts[at, None] != parts
-        linked[np.arange(n)[at], np.arange(n)[at]] = False
-        links[at] = linked[at] @ copies
-    first = np.full(n, -1)
+        linked[at] = units[at] @ across.T >= cosine
+        if alone:
+            linked[at] &= ids[at, None] != ids
+        links[at] = linked[at] @ others["copies"].to_numpy()
+        if not alone:
+            other_links += rows["copies"].to_numpy()[at] @ linked[at]
+    first, other_first = np.full(len(rows), -1), np.full(len(others), -1)
     for start in np.flatnonzero(linked.any(1)):
         front = np.array([start]) if first[start] < 0 else np.zeros(0, np.int64)
-        while len(front):  # all that can be reached from here
+        while len(front):  # all that can be reached from here, crossing to the others and back
             first[front] = start
-            front = np.flatnonzero(linked[front].any(0) & (first < 0))
-    found = np.flatnonzero(first >= 0)
-    return pd.DataFrame({"vec_id": ids[found], "n_links": links[found], "other": ids[first[found]]})
+            reached = np.flatnonzero(linked[front].any(0) & (other_first < 0))
+            other_first[reached] = start
+            front = np.flatnonzero(linked[:, reached].any(1) & (first < 0))
+    return pd.concat([pd.DataFrame({"vec_id": i[f >= 0], "n_links": n[f >= 0], "other": ids[f[f >= 0]]})
+                      for i, n, f in ((ids, links, first), (other_ids, other_links, other_first))])
 
 
 def _meetings(units: DataFrame, dims: int, count: int, cosine: float) -> DataFrame:
-    """One row per vector, cell that it enters and pair of parts that it meets there."""
+    """One row per vector, cell that it enters and pair of parts that it belongs to there.
+
+    A cell's own vectors are dealt to parts, and its visitors to further ones.
+    Every part meets those of the cell's own vectors; visitors don't meet each other.
+    """
     cells = min(MAX_CELLS, count // CELL_ROWS)
     centroids = fit_cells(units, cells) if cells > 1 else np.ones((1, dims))
     shared = units.sparkSession.sparkContext.broadcast(centroids)
@@ -104,16 +113,19 @@ def _meetings(units: DataFrame, dims: int, count: int, cosine: float) -> DataFra
             for start in range(0, len(batch), STRIP):
                 part = batch.iloc[start:start + STRIP]
                 own, enters = visited_cells(np.stack(part["v"]), shared.value, near)
-                rows, cells = np.nonzero(enters)
-                yield part.iloc[rows].assign(cell=cells, home=own[rows] == cells)
-
-    entered = write_and_reread(units.mapInPandas(enter, "vec_id long, copies long, v array<double>, cell int, home boolean"), "cells")
-    sizes = entered.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    return (entered.join(F.broadcast(sizes), "cell")  # one row per cell
-            .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                yield part.assign(own=own, cells=[np.flatnonzero(row) for row in enters])
+
+    entered = write_and_reread(units.mapInPandas(enter, "vec_id long, copies long, v array<double>, own int, cells array<int>"), "cells")
+    entered = entered.withColumn("cell", F.explode("cells")).withColumn("home", F.col("cell") == F.col("own")).drop("own", "cells")
+    parts = lambda home: F.ceil(F.count(F.when(home, 1)) / PART_ROWS).cast("int")
+    sizes = (entered.groupBy("cell").agg(parts(F.col("home")).alias("homes"), parts(~F.col("home")).alias("visits"))
+             .where("homes > 0"))  # one row per cell
+    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(n, F.lit(1))).cast("int")
+    return (entered.join(F.broadcast(sizes), "cell")
+            .withColumn("part", F.when(F.col("home"), deal("homes")).otherwise(F.col("homes") + deal("visits")))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("homes") + F.when(F.col("home"), F.col("visits")).otherwise(0) - 1)))
             .withColumn("one", F.least("part", "met")).withColumn("two", F.greatest("part", "met"))
-            .withColumn("dims", F.lit(dims)).drop("parts", "met"))
+            .select("vec_id", "copies", "v", F.lit(dims).alias("dims"), "cell", "part", "one", "two"))
 
 
 def group_near_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -135,11 +147,10 @@ def group_near_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     units = write_and_reread(scaled.select("vec_id", "copies", F.transform("v", lambda x: x / length).alias("v")), "units")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["part", "vec_id"])
-        column = lambda name: rows[name].to_numpy()
-        if rows["one"].iloc[0] != rows["two"].iloc[0] and rows["part"].iloc[0] == rows["part"].iloc[-1]:
+        first = rows["part"] == rows["one"]
+        if not first.any() or (first.all() and rows["one"].iloc[0] != rows["two"].iloc[0]):
             return pd.DataFrame({"vec_id": [], "n_links": [], "other": []}, dtype=np.int64)  # the other part is empty
-        return link_cell(column("vec_id"), np.stack(rows["v"]), column("home"), column("copies"), column("part"), cosine)
+        return link_parts(rows[first], rows[~first], cosine)
 
     found = None
     for row in units.groupBy(F.size("v").alias("dims")).count().collect():  # one row per length of vectors
