@@ -15,12 +15,15 @@ committed micro-batch:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewhouse import schemas
+from reviewhouse.functions import load_date_of_path, review_date
 from reviewhouse.operators import facts, ingest, scd2, staging
 from reviewhouse.operators.keys import sequential_ids
 from reviewhouse.operators.dimensions import add_categories, add_price_buckets
@@ -80,45 +83,104 @@ def invalid_lines_job(spark: SparkSession, feed_dirs: dict[str, str], sink: str,
 
 
 # Review facts ------------------------------------------------------------------
-def fact_load_job(spark: SparkSession, review_dir: str, dims: Callable[[], tuple], fact_sink: str,
-                  reject_sink: str, checkpoint: str, trigger: dict | None = None,
-                  files_per_trigger: int | None = None):
-    """Resolve each arriving review file into facts and rejects.
-
-    ``dims`` returns (dim_product, dim_category, dim_band) as currently
-    published; it is called for every micro-batch, so facts always resolve
-    against the newest dimension.  review_id is (micro-batch id << 32) plus
-    the record's position in the batch, unique across restarts.
+WAITING_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
+NO_DAY = dt.date(1970, 1, 1)  # of lines whose path names no load date
+RELEASES = "release long, epoch long, day date, product_records long"
+
+
+class FactLoad:
+    """Load review files as they arrive, each after the products of its load date.
+
+    Arriving lines wait under ``state_dir/waiting``.  They are released into facts and rejects once ``products`` has
+    applied their load date, and resolve against the products as they stood after that date, so the result does not
+    depend on which feed is ahead.  A release writes its rows first and its log entries last; readers take only logged
+    rows, so a stop at any point neither loses nor doubles a review.
+
+    If a late product file changes a load date, its reviews and those of later dates are released again and replace
+    what was there.  The waiting lines are kept for that.
     """
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        dim_product, dim_category, dim_band = dims()
-        records = ingest.ingest_lines(batch)
-        staged = sequential_ids(staging.stage_reviews(records, keep_record=True), "review_id",
-                                base=epoch_id << 32)
-        resolved = facts.resolve_reviews(staged, dim_product)
-        fact = facts.fact_rows(resolved, dim_category, dim_band, keep=["review_id"])
-        _write_epoch(fact.select(*facts.FACT_COLUMNS), fact_sink, epoch_id)
-        rejects = (facts.invalid_line_rejects(records, "reviews")
-                   .unionByName(facts.review_rejects(resolved)))
-        _write_epoch(rejects.select(*facts.REJECT_TEXT_COLUMNS), reject_sink, epoch_id)
 
-    return _start(stream_lines(spark, review_dir, files_per_trigger), checkpoint, trigger, handle)
+    def __init__(self, spark: SparkSession, review_dir: str, state_dir: str, products: ProductUpsert):
+        self.spark, self.review_dir, self.state, self.products = spark, review_dir, state_dir.rstrip("/"), products
+
+    def start(self, trigger: dict | None = None, files_per_trigger: int | None = None):
+        def handle(batch: DataFrame, epoch_id: int) -> None:
+            # lines without a load date can't name a product version; they are rejected with the first release
+            day = F.coalesce(load_date_of_path(F.col("file_path")), F.lit(NO_DAY))
+            (batch.withColumn("epoch", F.lit(epoch_id).cast("long")).withColumn("day", day).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "day").parquet(f"{self.state}/waiting"))
+            self.release()
+        return _start(stream_lines(self.spark, self.review_dir, files_per_trigger), f"{self.state}/checkpoint", trigger, handle)
+
+    def _read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        if not self.products.store.folder_exists(f"{self.state}/{name}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.state}/{name}")
+
+    def _released(self) -> DataFrame:
+        """How many product records each micro-batch's part of a load date was last resolved with."""
+        return self._read("releases", RELEASES).groupBy("epoch", "day").agg(F.max_by("product_records", "release").alias("product_records"))
+
+    def release(self, complete: bool = False) -> int:
+        """Resolve all waiting reviews whose products are applied; returns how many groups of lines that were.
+
+        ``complete`` says that no more product files will come, so load dates without products need not wait.
+        """
+        applied = self.products.applied_records()
+        if not applied:
+            return 0
+        released = {(r.epoch, r.day): r.product_records for r in self._released().collect()}
+        due = []
+        for epoch, day in self._read("waiting", WAITING_SCHEMA).select("epoch", "day").distinct().collect():
+            records = sum(n for d, n in applied.items() if d <= day)
+            if (complete or day <= max(applied)) and released.get((epoch, day)) != records:
+                due.append((epoch, day, records))
+        if not due:
+            return 0
+        number = 1 + (self._read("releases", RELEASES).agg(F.max("release")).first()[0] or 0)
+        wanted = self.spark.createDataFrame([d[:2] for d in due], "epoch long, day date")
+        lines = (self._read("waiting", WAITING_SCHEMA).where(F.col("epoch").isin([d[0] for d in due]))
+                 .join(F.broadcast(wanted), ["epoch", "day"], "left_semi"))
+        records = ingest.ingest_lines(lines)
+        staged = sequential_ids(staging.stage_reviews(records, keep_record=True), "review_id", base=number << 36)
+        resolved = facts.resolve_reviews(staged, self.products.versions_after({d[1] for d in due}))
+        _, dim_category, dim_band = self.products.dimensions()
+        fact = facts.fact_rows(resolved, dim_category, dim_band, keep=["review_id"]).select(*facts.FACT_COLUMNS)
+        rejects = (facts.invalid_line_rejects(records, "reviews").unionByName(facts.review_rejects(resolved))
+                   .select(*facts.REJECT_TEXT_COLUMNS))
+        for name, rows in (("facts", fact), ("rejects", rejects)):
+            rows.write.mode("overwrite").parquet(f"{self.state}/{name}/release={number}")
+        log = self.spark.createDataFrame([(number, *d) for d in due], RELEASES)
+        log.coalesce(1).write.mode("append").parquet(f"{self.state}/releases")
+        return len(due)
+
+    def _current(self, name: str, table: str, columns: list[str], date: str) -> DataFrame:
+        """Stored rows of a load date, from its releases with the newest products."""
+        types = {f.name: f for f in schemas.TABLES[table].fields}
+        rows = self._read(name, T.StructType([*[types[c] for c in columns], T.StructField("release", T.LongType())]))
+        log = self._read("releases", RELEASES)
+        newest = log.groupBy("day").agg(F.max_by("product_records", "release").alias("product_records"))
+        current = log.join(newest, ["day", "product_records"]).select("release", "day").distinct()
+        return (rows.withColumn("day", F.coalesce(date, F.lit(NO_DAY)))
+                .join(F.broadcast(current), ["release", "day"], "left_semi").select(*columns))
+
+    def facts(self) -> DataFrame:
+        return self._current("facts", "fact_product_reviews", facts.FACT_COLUMNS, "created_date")
+
+    def rejects(self) -> DataFrame:
+        return self._current("rejects", "rejects", facts.REJECT_TEXT_COLUMNS, "load_date")
 
 
 # Running aggregates --------------------------------------------------------------
-def category_counts_job(spark: SparkSession, review_dir: str, dim_product: DataFrame,
-                        dim_category: DataFrame, dim_band: DataFrame, sink: str, checkpoint: str,
+def category_counts_job(spark: SparkSession, review_dir: str, sink: str, checkpoint: str,
                         trigger: dict | None = None, files_per_trigger: int | None = None):
-    """Running reviews, rating sum and rated count per (category, load date).
+    """Running reviews, rating sum and rated count per (asin, load date), kept in the checkpoint's state store.
 
-    Reviews resolve against the static dimensions with stream-static joins;
-    the grouped sums live in the checkpoint's state store.
+    The products are looked up only when the counts are read, so reviews may arrive before them.
     """
-    records = ingest.ingest_lines(stream_lines(spark, review_dir, files_per_trigger))
-    resolved = facts.resolve_reviews(staging.stage_reviews(records), dim_product)
-    fact = facts.fact_rows(resolved, dim_category, dim_band)
-    counts = (fact.join(dim_category, "category_id")
-              .groupBy(F.col("category").alias("product_category"), F.col("created_date").alias("load_date"))
+    staged = staging.stage_reviews(ingest.ingest_lines(stream_lines(spark, review_dir, files_per_trigger)))
+    counts = (staged.where(F.col("reviewtime").isNull() | review_date(F.col("reviewtime")).isNotNull())
+              .groupBy("asin", "load_date")
               .agg(F.count(F.lit(1)).alias("reviews"), F.sum(F.col("rating").cast("double")).alias("rating_sum"),
                    F.count("rating").alias("rated")))
 
@@ -128,11 +190,14 @@ def category_counts_job(spark: SparkSession, review_dir: str, dim_product: DataF
     return _start(counts, checkpoint, trigger, handle, mode="update")
 
 
-def category_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    rows = latest_rows(spark, sink, ["product_category", "load_date"])
-    return rows.select("product_category", "load_date", "reviews",
-                       F.when(F.col("rated") > 0, (F.col("rating_sum") / F.col("rated")).cast("double"))
-                       .alias("avg_rating"))
+def category_counts_result(spark: SparkSession, sink: str, products: ProductUpsert) -> DataFrame:
+    """Reviews and mean rating per category and load date, for the load dates whose products are applied."""
+    counts = latest_rows(spark, sink, ["asin", "load_date"]).withColumn("reviewtime", F.lit(None).cast("string"))
+    loaded = facts.resolve_reviews(counts, products.versions_after()).where(F.col("reason").isNull())
+    totals = loaded.groupBy(F.col("v_category").alias("product_category"), "load_date").agg(
+        F.sum("reviews").alias("reviews"), F.sum("rating_sum").alias("rating_sum"), F.sum("rated").alias("rated"))
+    return totals.select("product_category", "load_date", "reviews",
+                         F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"))
 
 
 DEDUP_FIELDS = ["asin", "reviewerid", "reviewername", "helpful", "rating", "reviewtext", "summary",
@@ -201,6 +266,10 @@ class ProductUpsert:
         schema = T.StructType(staging_schema().fields + [T.StructField("epoch", T.LongType())])
         return self.spark.read.schema(schema).parquet(f"{self.state}/pending")
 
+    def applied_records(self) -> dict:
+        """Staged records behind each applied load date."""
+        return {r.load_date: r.product_records for r in self.store.published("load_audit").collect() if r.product_records >= 0}
+
     def _applied(self) -> list:
         return sorted(r.load_date for r in self.store.published("load_audit").select("load_date").collect())
 
@@ -230,7 +299,6 @@ class ProductUpsert:
 
     def _mark(self, d, records: int) -> None:
         """Note how many staged records the snapshot of a load date holds."""
-        from reviewhouse import schemas
         b = int(d.strftime("%Y%m%d"))
         row = (b, d, None, None, None, records, None, None, None, None, None, "success")
         self.store.write_batch("load_audit", self.spark.createDataFrame([row], schemas.TABLES["load_audit"]), b)
@@ -254,6 +322,15 @@ class ProductUpsert:
             band_prev, batch, d, band_prev.agg(F.max("price_bucket_id")).first()[0] or 0), b)
         self._mark(d, records)
 
+    def versions_after(self, days: set | None = None) -> DataFrame:
+        """The versions active after each applied load date, valid until the next one; only those for ``days``, if given."""
+        applied = sorted(self.applied_records())
+        spans = [(int(d.strftime("%Y%m%d")), d, end) for d, end in zip(applied, [*applied[1:], None])
+                 if days is None or any(d <= day and (end is None or day < end) for day in days)]
+        active = self.store.read("dim_product").where((F.col("active_flag") == 1) & F.col("batch_id").isin([s[0] for s in spans]))
+        valid = self.spark.createDataFrame(spans, "batch_id long, record_start_date date, record_end_date date")
+        return active.drop("record_start_date", "record_end_date").join(F.broadcast(valid), "batch_id").drop("batch_id")
+
     def dimensions(self) -> tuple:
         """(dim_product, dim_category, dim_band) as of the last applied load date."""
         applied = self._applied()
