@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import differs, price_band
+from reviewhouse.operators.graph import connected_components
+from reviewhouse.operators.iterative import cut_lineage
 from reviewhouse.operators.ranking import top_k, top_per_group
 from reviewhouse.plans.model import Warehouse
 from reviewhouse.operators.scd2 import RECORD_ORDER
+from reviewhouse.operators.spelling import similar_names
 
 
 def price_history_of(wh: Warehouse) -> DataFrame:
@@ -154,6 +157,19 @@ def brand_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_text.join(shared, "normalized").select("brand", "normalized", "records")
 
 
+def brand_spelling_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands that differ by one or two letters and may be misspellings, with the first brand of each chain of them."""
+    brands = Warehouse(spark, tables_dir).stage_products.select(F.lower(F.trim(F.col("brand"))).alias("name"))
+    brands = cut_lineage(brands.where("name != ''").groupBy("name").agg(F.count(F.lit(1)).alias("records")))
+    pairs = cut_lineage(similar_names(brands))
+    clusters = connected_components(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    known = brands.join(clusters.withColumnRenamed("node", "name"), "name")
+    return (pairs.join(known.select(F.col("name").alias("a"), F.col("records").alias("records_a"), "component"), "a")
+            .join(known.select(F.col("name").alias("b"), F.col("records").alias("records_b")), "b")
+            .select(F.col("a").alias("brand_a"), F.col("b").alias("brand_b"), "edits", "records_a", "records_b",
+                    F.col("component").alias("cluster")))
+
+
 def dimension_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load date, products whose brand or category text changed only in case or blanks.
 

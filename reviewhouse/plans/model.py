@@ -150,15 +150,17 @@ class Warehouse:
     def latest_facts(self) -> DataFrame:
         """Fact rows of the latest load date.
 
-        Only that batch's review lines are parsed: the lines are semi-joined
-        to the latest date (taken from their path) before any JSON work, so a
-        report reads one batch of reviews however long the history is.
+        Only that batch's review lines are read and parsed: their range of paths is found first, from the path columns
+        alone, and reaches the scan, so a report reads one batch of reviews however long the history is.
         Products still come from every batch, since versions need the history.
         """
-        lines = self.review_lines
-        latest = F.broadcast(self.latest_load_date)
-        batch = lines.join(latest, load_date_of_path(lines["file_path"]) == latest["latest_load_date"],
-                           "left_semi")
+        day = load_date_of_path(F.col("file_path"))
+        own, others = (df.select(day.alias("day"), path.alias("path")) for df, path in
+                       ((self.review_lines, F.col("file_path")), (self.product_lines, F.lit(None).cast("string"))))
+        latest = (own.unionByName(others).where("day IS NOT NULL").groupBy("day")
+                  .agg(F.min("path").alias("low"), F.max("path").alias("high")).orderBy(F.desc("day")).first())
+        date, low, high = latest or (None, None, None)
+        batch = self.review_lines.where(F.col("file_path").between(low or "", high or "") & (day == F.lit(date)))
         staged = staging.stage_reviews(ingest.ingest_lines(batch))
         resolved = facts.resolve_reviews(staged, self.dim_product)
         return facts.fact_rows(resolved, self.dim_category, self.dim_band)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from reviewhouse.plans import analytics, reports
 from reviewhouse.plans.model import Warehouse
 
@@ -22,14 +24,17 @@ def test_rank_per_group_limits_before_the_window(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_reports_parse_only_the_latest_reviews(spark, small_dir):
+def test_reports_read_only_the_latest_reviews(spark, small_dir):
     wh = Warehouse(spark, small_dir)
-    plan = wh.latest_facts._jdf.queryExecution().optimizedPlan().toString()
-    # The semi-join on the latest load date sits below (after, in the tree text) the record split.
-    lines = plan.split("\n")
-    explode = next(i for i, line in enumerate(lines) if "Generate posexplode" in line)
-    semi = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
-    assert semi > explode
+    plan = wh.latest_facts._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "review_feed" in line)
+    latest = wh.latest_load_date.first()[0]
+    assert f"GreaterThanOrEqual(file_path,landing/reviews/load_date={latest}" in scan
+    dates = {r.created_date for r in wh.latest_facts.select("created_date").distinct().collect()}
+    assert dates == {latest}
+    columns = ["file_path", "line_no", "item", "asin", "rating"]
+    expected = wh.fact_rows.where(F.col("created_date") == latest).select(*columns)
+    assert sorted(wh.latest_facts.select(*columns).collect()) == sorted(expected.collect())
 
 
 def test_brand_report_has_no_cartesian_product(spark, small_dir):
