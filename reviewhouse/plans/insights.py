@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import differs
+from reviewhouse.operators.iterative import cut_lineage
 from reviewhouse.operators.ranking import top_per_group
 from reviewhouse.operators.scd2 import RECORD_ORDER
 from reviewhouse.plans.model import Warehouse
@@ -99,7 +100,7 @@ def co_reviewed_products(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     only, and are counted before the shuffle; both directions are ranked afterwards.
     """
     facts = Warehouse(spark, tables_dir).fact_rows.where(F.col("reviewerid").isNotNull())
-    reviewed = facts.select("reviewerid", "asin").distinct()
+    reviewed = cut_lineage(facts.select("reviewerid", "asin").distinct())  # read four times below
     sizes = reviewed.groupBy("asin").agg(F.count(F.lit(1)).alias("reviewers"))
     shared = (reviewed.withColumnRenamed("asin", "a").join(reviewed.withColumnRenamed("asin", "b"), "reviewerid")
               .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_reviewers"))

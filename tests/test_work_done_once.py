@@ -39,3 +39,7 @@ def test_training_and_test_rows_are_resolved_together(spark, materialised):
     rows = spark.sql("SELECT date_add(date'2020-01-30', CAST(id AS INT)) AS created_date FROM range(3)")
     train, test = advanced._split_by_latest(wh, rows, materialise=True)
     assert (train.count(), test.count(), len(frames)) == (2, 1, 1)
+
+
+def test_shared_reviewers_read_the_feeds_once(spark, small_dir):
+    assert not insights.co_reviewed_products(spark, small_dir).inputFiles()
