@@ -43,3 +43,14 @@ def test_training_and_test_rows_are_resolved_together(spark, materialised):
 
 def test_shared_reviewers_read_the_feeds_once(spark, small_dir):
     assert not insights.co_reviewed_products(spark, small_dir).inputFiles()
+
+
+def test_texts_without_a_possible_partner_are_not_paired(spark, materialised):
+    frames = materialised(similarity)
+    # texts made up of numbered words; only the first two are copies
+    texts = [("A", f"R{i}", " ".join(f"w{max(i, 1)}x{j}" for j in range(30))) for i in range(20)]
+    docs = spark.createDataFrame(texts, "asin string, reviewerid string, reviewtext string")
+    pairs = similarity.near_duplicate_pairs(docs, "asin", "reviewerid", "reviewtext").collect()
+    assert [(p.entity_a, p.entity_b, p.similarity) for p in pairs] == [("R0", "R1", 1.0)]
+    banded = [df for df, _ in frames if "_bucket" in df.columns and "_doc" in df.columns]
+    assert [df.select("_doc").distinct().count() for df in banded] == [2]
