@@ -82,7 +82,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     dangling = ranks.where(F.col("out_deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (flows.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        # A broadcast would send every node's rank through the driver in every round.
+        new = (flows.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), "src")
                .groupBy(F.col("dst").alias("node"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("c"),
                     F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),

@@ -25,6 +25,15 @@ def materialised(monkeypatch):
     return watch
 
 
+def test_ranks_are_not_broadcast(spark, materialised):
+    plans = materialised(graph)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string")
+    ranks = graph.pagerank(edges, tol=1e-6, checkpoint_every=1)
+    assert abs(ranks.agg(F.sum("rank")).first()[0] - 1) < 1e-6
+    rounds = plans[3:]  # after the nodes, the edges and the first ranks
+    assert rounds and not any("BroadcastHashJoin" in plan for _, plan in rounds)
+
+
 def test_staging_does_not_parse_lines_again(spark, small_dir):
     records = Warehouse(spark, small_dir).review_records
     parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
