@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reviewhouse.operators import ingest
 from reviewhouse.plans import reports
 from reviewhouse.plans.load import LoadFailed, load_warehouse, WarehouseLoad
 from reviewhouse.plans.model import Warehouse
@@ -213,3 +214,14 @@ def test_reports_of_the_published_warehouse(spark, tmp_path, first_batch):
     assert [(r[0], r[3]) for r in rows("top_categories")] == [tuple(r) for r in reports.top_categories_of(first_batch).collect()]
     assert {(r[2], r[3]) for r in rows("reviews_by_price_bucket")} == {("Below_100", 7), ("Below_200", 2), ("NA", 1)}
     assert all((r.position is None) == (r.report == "reviews_by_price_bucket") for r in found)
+
+
+def test_lines_of_one_task_are_dealt_over_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 3, raising=False)
+    store = WarehouseStore(spark, str(tmp_path / "warehouse"))
+    load_warehouse(spark, store, _lines(spark, "products", [(D1, BATCH1_PRODUCTS)]).coalesce(1),
+                   _lines(spark, "reviews", [(D1, BATCH1_REVIEWS)]).coalesce(1))
+    for table, lines in (("raw_products", BATCH1_PRODUCTS), ("raw_reviews", BATCH1_REVIEWS)):
+        written = store.read(table)
+        assert written.count() == len(lines)
+        assert written.select(F.input_file_name()).distinct().count() > 1
