@@ -72,8 +72,7 @@ def invalid_lines_job(spark: SparkSession, feed_dirs: dict[str, str], sink: str,
     """Quarantine every invalid landing line of the given feeds (with its text), once."""
     parts = []
     for feed, path in sorted(feed_dirs.items()):
-        records = ingest.ingest_lines(stream_lines(spark, path, files_per_trigger))
-        parts.append(records.where(F.col("status") == "invalid").select(
+        parts.append(ingest.invalid_landing_lines(stream_lines(spark, path, files_per_trigger)).select(
             F.lit(feed).alias("feed"), "file_path", "line_no", "load_date",
             F.char_length("line").cast("int").alias("line_chars"), "line"))
     stream = parts[0]
