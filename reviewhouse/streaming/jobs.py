@@ -140,7 +140,8 @@ class FactLoad:
         wanted = self.spark.createDataFrame([d[:2] for d in due], "epoch long, day date")
         lines = (self._read("waiting", WAITING_SCHEMA).where(F.col("epoch").isin([d[0] for d in due]))
                  .join(F.broadcast(wanted), ["epoch", "day"], "left_semi"))
-        records = ingest.ingest_lines(lines)
+        # kept for numbering, facts and rejects, so each line is parsed once
+        records = ingest.without_repeated_text(ingest.ingest_lines(lines)).persist()
         staged = sequential_ids(staging.stage_reviews(records, keep_record=True), "review_id", base=number << 36)
         resolved = facts.resolve_reviews(staged, self.products.versions_after({d[1] for d in due}))
         _, dim_category, dim_band = self.products.dimensions()
@@ -149,6 +150,7 @@ class FactLoad:
                    .select(*facts.REJECT_TEXT_COLUMNS))
         for name, rows in (("facts", fact), ("rejects", rejects)):
             rows.write.mode("overwrite").parquet(f"{self.state}/{name}/release={number}")
+        records.unpersist()
         log = self.spark.createDataFrame([(number, *d) for d in due], RELEASES)
         log.coalesce(1).write.mode("append").parquet(f"{self.state}/releases")
         return len(due)
