@@ -254,12 +254,15 @@ class ProductUpsert:
         self.product_dir = product_dir
         self.state = state_dir.rstrip("/")
         self.store = WarehouseStore(spark, f"{self.state}/dims")
+        self._open = None  # the newest staged load date, if all before it are applied
 
     def start(self, trigger: dict | None = None, files_per_trigger: int | None = None):
         def handle(batch: DataFrame, epoch_id: int) -> None:
             staged = staging.stage_products(ingest.ingest_lines(batch))
             _write_epoch(staged, f"{self.state}/pending", epoch_id)
-            self.apply_closed(final=False)
+            arrived = {r.load_date for r in self._pending().where(F.col("epoch") == epoch_id).select("load_date").distinct().collect()}
+            if self._open is None or arrived - {self._open}:  # more files of the open date close nothing
+                self.apply_closed(final=False)
         return _start(stream_lines(self.spark, self.product_dir, files_per_trigger),
                       f"{self.state}/checkpoint", trigger, handle)
 
@@ -276,6 +279,7 @@ class ProductUpsert:
 
     def apply_closed(self, final: bool) -> None:
         """Apply every closed, unapplied load date in order (all of them when ``final``)."""
+        self._open = None
         if not self.store.exists("load_audit"):
             self.store.create_tables()
         if not self.store.folder_exists(f"{self.state}/pending"):
@@ -294,6 +298,8 @@ class ProductUpsert:
         for d in sorted(staged):
             if d in again or d not in applied and (final or d < max(staged)):
                 self._apply(pending, d, staged[d])
+        newest = max(staged, default=None)
+        self._open = None if final or newest in applied else newest
 
     def close(self) -> None:
         self.apply_closed(final=True)
