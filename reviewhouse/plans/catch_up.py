@@ -89,9 +89,10 @@ class Correction:
 
     def _ingest(self, feed: str) -> DataFrame:
         own = self.late.where(F.col("feed") == feed)
-        low, high = own.agg(F.min("file_path"), F.max("file_path")).first()
+        low, high, count = own.agg(F.min("file_path"), F.max("file_path"), F.sum("lines")).first()
         lines = self.lines[feed].where(F.col("file_path").between(low or "", high or ""))  # reaches the scan
-        return (ingest.ingest_lines(lines.join(own.select("file_path"), "file_path", "left_semi"))
+        lines = lines.join(own.select("file_path"), "file_path", "left_semi")
+        return (ingest.ingest_lines(ingest.deal_lines(lines, count or 0))
                 .withColumn("batch_id", batch_id_of(F.col("load_date"))))
 
     def _without_late_files(self, table: str, batches: set[int]) -> DataFrame:
