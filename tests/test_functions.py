@@ -33,6 +33,11 @@ def _one(spark, expr, value, schema):
     ('{"asin":"A"}{"b":1}', False),
     ('{"a":NaN}', False),
     ('"text"', True),                   # strict JSON, but not an object (refused later)
+    ('{"a":[1,true]}', True),
+    ('{"a":1},true]', False),           # made up to close the array that the line is parsed in
+    ('{"a":1},true ] x', False),
+    ('{"a":1},"true"]', False),
+    ('{"a":1},1]', False),
 ])
 def test_strict_json(spark, line, ok):
     assert (_one(spark, strict_json_document, line, "string") is not None) == ok

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reviewhouse.functions import strict_json_document
 from reviewhouse.operators import graph, ingest, similarity, staging
 from reviewhouse.plans import advanced, insights
 from reviewhouse.plans.model import Warehouse
@@ -63,3 +64,9 @@ def test_texts_without_a_possible_partner_are_not_paired(spark, materialised):
     assert [(p.entity_a, p.entity_b, p.similarity) for p in pairs] == [("R0", "R1", 1.0)]
     banded = [df for df, _ in frames if "_bucket" in df.columns and "_doc" in df.columns]
     assert [df.select("_doc").distinct().count() for df in banded] == [2]
+
+
+def test_a_line_is_parsed_once_unless_it_could_close_its_array(spark):
+    lines = spark.createDataFrame([('{"a": 1}',)], "line string")
+    plan = lines.select(strict_json_document(F.col("line")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # the second only for lines with such text
