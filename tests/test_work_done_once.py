@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from reviewhouse.functions import strict_json_document
 from reviewhouse.operators import graph, ingest, similarity, staging
 from reviewhouse.plans import advanced, insights
+from reviewhouse.plans.load import WarehouseLoad, load_warehouse
 from reviewhouse.plans.model import Warehouse
+from reviewhouse.sources.tables import WarehouseStore
+from tests.test_catch_up import D1, _files
+from tests.test_golden_batches import BATCH1_PRODUCTS, BATCH1_REVIEWS
 
 
 @pytest.fixture
@@ -70,3 +74,26 @@ def test_a_line_is_parsed_once_unless_it_could_close_its_array(spark):
     lines = spark.createDataFrame([('{"a": 1}',)], "line string")
     plan = lines.select(strict_json_document(F.col("line")))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 2  # the second only for lines with such text
+
+
+def test_a_load_reads_a_batch_once_and_only_the_texts_it_rejects(spark, tmp_path, monkeypatch):
+    """The review without a product is made up for the test."""
+    read, plans = [], {}
+    batch_lines, write_batch = WarehouseLoad._batch_lines, WarehouseStore.write_batch
+
+    def stored(self, table, df, batch_id):
+        plans[table] = df._jdf.queryExecution().sparkPlan().toString()
+        write_batch(self, table, df, batch_id)
+
+    monkeypatch.setattr(WarehouseLoad, "_batch_lines", lambda self, feed, d: (read.append(feed), batch_lines(self, feed, d))[1])
+    monkeypatch.setattr(WarehouseStore, "write_batch", stored)
+    store = WarehouseStore(spark, str(tmp_path / "w"))
+    unknown = '{"asin":"PX","overall":2.0}'
+    load_warehouse(spark, store, _files(spark, "products", [(D1, "a", 1, BATCH1_PRODUCTS)]),
+                   _files(spark, "reviews", [(D1, "a", 1, [*BATCH1_REVIEWS, unknown])]), quarantine=True)
+    assert read == ["products", "reviews"]
+    assert "LeftSemi, BuildRight" in plans["rejects"]
+    assert unknown in [r.raw_text for r in store.read("rejects").where("reason = 'no_product'").collect()]
+    assert sorted(r.feed for r in store.read("file_ledger").collect()) == ["products", "reviews"]
+    audit = store.read("load_audit").first()
+    assert (audit.product_lines, audit.review_lines) == (len(BATCH1_PRODUCTS), len(BATCH1_REVIEWS) + 1)
