@@ -58,6 +58,14 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
+def _write_groups(df: DataFrame, path: str, epoch_id: int) -> None:
+    """Write the groups that a micro-batch changed, with two files per core.
+
+    They come in one part per partition of the state.  A file for each would take longer than its rows.
+    """
+    _write_epoch(df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism), path, epoch_id)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Each key's row from the latest micro-batch that emitted it."""
     df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
@@ -186,7 +194,7 @@ def category_counts_job(spark: SparkSession, review_dir: str, sink: str, checkpo
                    F.count("rating").alias("rated")))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(batch, sink, epoch_id)
+        _write_groups(batch, sink, epoch_id)
 
     return _start(counts, checkpoint, trigger, handle, mode="update")
 
@@ -224,7 +232,7 @@ def review_dedup_job(spark: SparkSession, review_dir: str, sink: str, checkpoint
                                        F.count(F.lit(1)).alias("copies")))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(batch, sink, epoch_id)
+        _write_groups(batch, sink, epoch_id)
 
     return _start(seen, checkpoint, trigger, handle, mode="update")
 
